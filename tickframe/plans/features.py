@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickframe.config import checkpointer
 from tickframe.operators import profiling
 from tickframe.operators.indicators import FEATURE_COLUMNS, VALUE_COLUMNS, compute_indicators
 from tickframe.plans.common import KEY, positioned_bars
@@ -28,6 +29,16 @@ def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features_from_positioned(positioned_bars(spark, tables_dir))
 
 
+def stored_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature table computed once and cut from its lineage.
+
+    Jobs that read the feature rows several times (ranked splits, folds,
+    per-fold fits) start from this reliable checkpoint, so the indicator
+    windows run once per job instead of once per consumer.
+    """
+    return checkpointer(spark)(build_feature_table(spark, tables_dir))
+
+
 def write_feature_table(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Write the feature table partitioned by instrument (idempotent rewrite).
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators.indicators import FEATURE_COLUMNS
 from tickframe.operators.ranking import global_rank, hash_bucket, seeded_hash
-from tickframe.plans.features import build_feature_table
+from tickframe.plans.features import build_feature_table, stored_feature_table
 
 DEFAULT_SEED = 42
 VALIDATION_SHARE = 0.2
@@ -53,12 +53,12 @@ def assign_folds(split: DataFrame, k: int = N_FOLDS) -> DataFrame:
 
 def train_test_split(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """80/20 split of each instrument's feature rows."""
-    return assign_split(build_feature_table(spark, tables_dir), seed).select("series_id", "ts", "split")
+    return assign_split(stored_feature_table(spark, tables_dir), seed).select("series_id", "ts", "split")
 
 
 def kfold_assignment(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Ten near-equal folds of each instrument's training rows."""
-    split = assign_split(build_feature_table(spark, tables_dir), seed)
+    split = assign_split(stored_feature_table(spark, tables_dir), seed)
     return assign_folds(split).select("series_id", "ts", "fold")
 
 
@@ -98,7 +98,7 @@ def apply_scaling(df: DataFrame, stats: DataFrame, keys: list[str], columns: lis
 
 def standard_scale(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Features standardised with the training rows' mean and population std."""
-    split = assign_split(build_feature_table(spark, tables_dir), seed)
+    split = assign_split(stored_feature_table(spark, tables_dir), seed)
     stats = scaling_stats(split.where(F.col("split") == "train"), ["series_id"], FEATURE_COLUMNS)
     return apply_scaling(split, stats, ["series_id"], FEATURE_COLUMNS).select(
         "series_id", "ts", *FEATURE_COLUMNS
@@ -107,7 +107,7 @@ def standard_scale(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEE
 
 def labelled_split(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Feature rows with ``label`` (= signal), ``split`` and, for training rows, ``fold``."""
-    split = assign_split(build_feature_table(spark, tables_dir), seed)
+    split = assign_split(stored_feature_table(spark, tables_dir), seed)
     folds = assign_folds(split).select("series_id", "ts", "fold")
     out = split.join(folds, ["series_id", "ts"], "left")
     return out.withColumn("label", F.col("signal"))
