@@ -29,11 +29,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def checkpointer(spark: SparkSession):
-    """A function that returns a lineage-free, reliable copy of a DataFrame."""
-    ensure_checkpoint_dir(spark)
+    """A function that returns a lineage-free, reliable copy of a DataFrame.
+
+    The copy is a Parquet table written to a fresh folder under the work
+    root and read back. Unlike ``Dataset.checkpoint``, the re-read table
+    carries no constraints or statistics of the plan that produced it, so
+    iterative jobs (one cut per boosting round) keep a constant planning
+    cost instead of one that compounds with every round.
+    """
 
     def cut(df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True)
+        path = new_work_path(spark, "cuts")
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
 
     return cut
 
