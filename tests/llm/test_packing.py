@@ -26,9 +26,9 @@ def test_bins_hold_each_item_once_and_search_never_adds_bins(sizes):
 
 
 def test_exchanges_empty_a_bin():
-    lengths = np.array([6, 4, 5, 3, 2])
-    bins = p.local_search(lengths, [[0], [1, 2], [3, 4]], 10)
-    assert sorted(map(sorted, bins)) == [[0, 1], [2, 3, 4]]
+    lengths = np.array([6, 2, 5, 3, 4])
+    bins = p.local_search(lengths, [[0, 1], [2, 3], [4]], 10)
+    assert sorted(map(sorted, bins)) == [[0, 4], [1, 2, 3]]
 
 
 def test_pieces_round_trip(spark):
