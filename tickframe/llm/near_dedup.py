@@ -9,12 +9,11 @@
    rounds aim at each bin in turn, so none can stay empty.
 3. Bands of coordinates are hashed into buckets. Instead of pairing all
    documents of a bucket, each is compared with one pivot, on the full sets.
-   Those unlike the pivot meet a new pivot, until no bucket has two left.
-4. A link between two documents that never met a common pivot as equals can
-   only run between documents that both resemble the pivot of one of them:
-   the distance 1 - similarity is a metric. So wherever the surroundings of a
-   pivot fall into several components, the documents of different components
-   are compared there, block by block.
+4. What the pivots leave open are links between two documents that resemble
+   the same pivot (the distance 1 - similarity is a metric, so both ends do if
+   one is close to it), and links between two that are both far from it.
+   Wherever such a group falls into several components, the documents of
+   different components are compared, block by block.
 """
 
 from __future__ import annotations
@@ -33,14 +32,15 @@ from tickframe.llm.components import connected_components
 
 SHINGLE_WORDS = 2
 SIMILARITY = 0.8
-BANDS, BAND_ROWS = 32, 4
-#: A document this similar to a pivot needs no other pivot in the bucket.
+BANDS, BAND_ROWS = 40, 6
+#: A document this similar to a pivot finds its links around that pivot.
 SETTLED = 0.5
 BLOCK = 1024
 
 _LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+_TURNS = np.arange(1, 2 * BANDS * BAND_ROWS + 1, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F)
 _POWERS = np.multiply.accumulate(np.full(4096, 0x9E3779B97F4A7C15, np.uint64))
 
 
@@ -90,7 +90,7 @@ def sketches(shingles: np.ndarray, begin: np.ndarray, size: int) -> np.ndarray:
     for turn in range(2 * size):
         if not len(doc):
             break
-        h = _mix(shingles + np.uint64(turn + 1) * np.uint64(0xA0761D6478BD642F))
+        h = _mix(shingles + _TURNS[turn])
         bins = h % np.uint64(size) if turn < size else np.full(len(h), turn - size, np.uint64)
         value = (np.uint64(turn) << np.uint64(48)) | (h >> np.uint64(16))
         np.minimum.at(out, doc * size + bins.astype(np.int64), value)
@@ -149,13 +149,6 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _crowded(pool: DataFrame) -> DataFrame:
-    """Rows (bucket, id) of buckets with two documents or more, with the
-    bucket's smallest id as ``pivot``."""
-    pivots = pool.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot != last")
-    return pool.join(pivots.drop("last"), "bucket")
-
-
 def _links_in_block(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
     """Links between documents of different components, at least one of them
     a stray; one link for each two components is enough."""
@@ -179,28 +172,21 @@ def _links_in_block(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def _missing_links(near: DataFrame, components: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links between components that meet around a pivot. ``near`` has each
-    pivot with the documents that resemble it."""
-    label = F.coalesce("component", "id")
-    around = near.select("pivot", "id").union(near.select("pivot", F.col("pivot")).distinct())
-    own = around.join(components, "id", "left").select("pivot", "id", label.alias("component"))
-    main = own.where("id = pivot").select("pivot", F.col("component").alias("main"))
-    stray = F.col("component") != F.col("main")
-    split = (
-        own.join(main, "pivot")
-        .groupBy("pivot", "main")
-        .agg(F.count("*").alias("n"), F.sum(stray.cast("long")).alias("strays"))
-        .where("strays > 0 and n > 2")
-        .select("pivot", "main", F.ceil(F.col("n") / BLOCK).alias("across"), F.ceil(F.col("strays") / BLOCK).alias("down"))
+def _missing_links(groups: DataFrame, components: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between the components that meet in a group (center, id)."""
+    own = groups.join(components, "id", "left").select("center", "id", F.coalesce("component", "id").alias("component"))
+    main = own.groupBy("center").agg(F.min("component").alias("main"), F.max("component").alias("last"))
+    own = own.join(main.where("main != last"), "center").withColumn("stray", F.col("component") != F.col("main"))
+    size = own.groupBy("center").agg(
+        F.ceil(F.count("*") / BLOCK).alias("across"), F.ceil(F.sum(F.col("stray").cast("long")) / BLOCK).alias("down")
     )
-    dealt = own.join(split, "pivot").withColumn("stray", stray)
+    dealt = own.join(size, "center")
     some = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("long")
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     strays = dealt.where("stray").withColumn("i", some("down")).withColumn("j", every("across"))
     rest = dealt.withColumn("stray", F.lit(False)).withColumn("j", some("across")).withColumn("i", every("down"))
-    blocks = strays.unionByName(rest).select("pivot", "i", "j", "id", "component", "stray").join(sets, "id")
-    return blocks.groupBy("pivot", "i", "j").applyInPandas(
+    blocks = strays.unionByName(rest).select("center", "i", "j", "id", "component", "stray").join(sets, "id")
+    return blocks.groupBy("center", "i", "j").applyInPandas(
         lambda rows: _links_in_block(rows, similarity), "a long, b long"
     )
 
@@ -226,28 +212,28 @@ def near_duplicate_groups(
     filled = sketched.where("n_shingles > 0")
     classes = filled.groupBy("content").agg(F.min("doc_id").alias("id"))
     members = filled.select("doc_id", "content").join(classes, "content").select("doc_id", "id")
-    pool = filled.join(classes.select(F.col("id").alias("doc_id"), "content"), ["doc_id", "content"]).select(
+    buckets = filled.join(classes.select(F.col("id").alias("doc_id"), "content"), ["doc_id", "content"]).select(
         F.col("doc_id").alias("id"), F.explode("buckets").alias("bucket")
     )
-    pool = store(_crowded(pool.distinct()))
-    ids = pool.select(F.col("id").alias("doc_id")).distinct()
+    pivots = buckets.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot != last")
+    met = store(buckets.join(pivots.drop("last"), "bucket").where("id != pivot").distinct())
+    ids = met.select(F.col("id").alias("doc_id")).union(met.select("pivot")).distinct()
     sets = store(
         annotate(own.join(ids, "doc_id"), "text", _SET, lambda: _set_maker(words)).select(
             F.col("row.doc_id").alias("id"), "result.shingles"
         )
     )
-    compared = None
-    while not pool.isEmpty():
-        pairs = pool.where("id != pivot").select("pivot", "id").distinct()
-        found = store(_compared(pairs, sets))
-        compared = found if compared is None else compared.union(found)
-        open_ = pool.join(found.where(F.col("similarity") < SETTLED), ["pivot", "id"])
-        pool = store(_crowded(open_.select("bucket", "id")))
-    if compared is None:
-        return sketched.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    compared = store(_compared(met.select("pivot", "id").distinct(), sets))
     links = compared.where(F.col("similarity") >= similarity - 1e-9).select(F.col("pivot").alias("a"), F.col("id").alias("b"))
     near = compared.where(F.col("similarity") >= SETTLED - (1 - similarity) - 1e-9)
-    more = store(_missing_links(near, connected_components(links), sets, similarity))
+    near = near.join(near.groupBy("pivot").count().where("count > 1"), "pivot")
+    around = near.select("pivot", "id").union(near.select("pivot", "pivot").distinct())
+    far = met.join(compared.where(F.col("similarity") < SETTLED), ["pivot", "id"])
+    far = far.join(far.groupBy("bucket").count().where("count > 1"), "bucket")
+    groups = around.select(F.struct(F.lit(True), "pivot").alias("center"), "id").union(
+        far.select(F.struct(F.lit(False), "bucket").alias("center"), "id")
+    )
+    more = store(_missing_links(groups, connected_components(links), sets, similarity))
     components = connected_components(links.union(more))
     group = members.join(components, "id", "left").select("doc_id", F.coalesce("component", "id").alias("component"))
     return sketched.select("doc_id", "n_shingles").join(group, "doc_id", "left").select(
