@@ -38,15 +38,18 @@ def annotate(
     result: T.StructType,
     make: Callable[[], Callable[[list[bytes | None]], list[pa.Array]]],
     step_bytes: int = 16 << 20,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Run a batch function over a text column; return ``row`` and ``result``.
 
-    ``row`` is a struct of all columns of ``df``, so no name can clash.
+    ``row`` is a struct of all columns of ``df``, or of those in ``keep``, so
+    no name can clash.
     ``make`` runs once per task and gives the function from a list of UTF-8
     texts (null: None) to the arrays of ``result``'s fields. It is called
     with about ``step_bytes`` of text at a time.
     """
-    schema = T.StructType([T.StructField("row", df.schema), T.StructField("result", result)])
+    kept = [f for f in df.schema if keep is None or f.name in keep]
+    schema = T.StructType([T.StructField("row", T.StructType(kept)), T.StructField("result", result)])
     names = [f.name for f in result]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,6 +57,9 @@ def annotate(
         for batch in batches:
             rows = batch.column(0)
             texts = rows.field(rows.type.get_field_index(text_col)).cast(pa.binary())
+            if keep is not None:
+                own = [f.name for f in kept]
+                rows = pa.StructArray.from_arrays([rows.field(rows.type.get_field_index(c)) for c in own], own)
             step = max(1, int(len(batch) * step_bytes / max(1, texts.nbytes)))
             for at in range(0, len(batch), step):
                 some = texts[at : at + step].to_pylist()

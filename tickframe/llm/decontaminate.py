@@ -109,8 +109,9 @@ def find_benchmark_text(
     item_text_col: str = "text",
     window: int = WINDOW_WORDS,
     part_bytes: int = PART_BYTES,
+    keep: list[str] | None = None,
 ) -> DataFrame:
-    """Columns ``row`` (the document) and ``result`` for each row of ``docs``.
+    """Columns ``row`` (the document, or its columns ``keep``) and ``result`` for each row of ``docs``.
 
     ``result`` has ``n_words``, ``spans`` (ranges of matching words, end
     excluded, in order and apart) and ``items`` (ids of the items found,
@@ -125,12 +126,12 @@ def find_benchmark_text(
     n_bytes = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(1, math.ceil(2 * n_bytes / part_bytes)) if n_bytes > part_bytes else 1
 
-    def scanned(df: DataFrame, part: int) -> DataFrame:
+    def scanned(df: DataFrame, part: int, keep: list[str] | None = None) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part) if parts > 1 else items
         windows = spark.sparkContext.broadcast(item_windows([tuple(r) for r in own.collect()], window))
-        return annotate(df, text_col, _MATCHES, lambda: _scanner(windows))
+        return annotate(df, text_col, _MATCHES, lambda: _scanner(windows), keep=keep)
 
-    found = scanned(docs, 0)
+    found = scanned(docs, 0, keep if parts == 1 else None)
     for part in range(1, parts):
         both = scanned(found.select(F.struct("row", "result").alias("before"), F.col(f"row.{text_col}")), part)
         found = both.select(
@@ -162,7 +163,7 @@ def _joined(spans):
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     found = find_benchmark_text(
-        read_table(spark, tables_dir, "documents").select("doc_id", "text"), read_table(spark, tables_dir, "benchmark")
+        read_table(spark, tables_dir, "documents").select("doc_id", "text"), read_table(spark, tables_dir, "benchmark"), keep=["doc_id"]
     )
     n_hit = F.aggregate("result.spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
     return found.select(

@@ -220,18 +220,20 @@ def learn_languages(docs: DataFrame, most: int = FIT_DOCUMENTS) -> dict:
     }
 
 
-def identify_language(docs: DataFrame, model: dict, *, text_col: str = "text") -> DataFrame:
-    """``row`` (the document) and ``result`` with ``lang`` and ``score``, the
+def identify_language(
+    docs: DataFrame, model: dict, *, text_col: str = "text", keep: list[str] | None = None
+) -> DataFrame:
+    """``row`` (the document, or its columns ``keep``) and ``result`` with ``lang`` and ``score``, the
     expected share of its words in that language. A text without letters is
     ``und`` with score 0, as is a null one."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return annotate(docs, text_col, _RESULT, lambda: _labeller(shared.value))
+    return annotate(docs, text_col, _RESULT, lambda: _labeller(shared.value), keep=keep)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learnt from the labelled part of them."""
     docs = read_table(spark, tables_dir, "documents")
-    found = identify_language(docs.select("doc_id", "text"), learn_languages(docs))
+    found = identify_language(docs.select("doc_id", "text"), learn_languages(docs), keep=["doc_id"])
     return found.select(
         "row.doc_id",
         in_held_out_fold(F.col("row.doc_id")).alias("held_out"),

@@ -208,7 +208,7 @@ def near_duplicate_groups(
     nothing. Ids are integers; rows that share one are one document.
     """
     own = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketched = store(annotate(own, "text", _SKETCH, lambda: _sketcher(words)).select("row.doc_id", "result.*"))
+    sketched = store(annotate(own, "text", _SKETCH, lambda: _sketcher(words), keep=["doc_id"]).select("row.doc_id", "result.*"))
     filled = sketched.where("n_shingles > 0")
     classes = filled.groupBy("content").agg(F.min("doc_id").alias("id"))
     members = filled.select("doc_id", "content").join(classes, "content").select("doc_id", "id")
@@ -219,7 +219,7 @@ def near_duplicate_groups(
     met = store(buckets.join(pivots.drop("last"), "bucket").where("id != pivot").distinct())
     ids = met.select(F.col("id").alias("doc_id")).union(met.select("pivot")).distinct()
     sets = store(
-        annotate(own.join(ids, "doc_id"), "text", _SET, lambda: _set_maker(words)).select(
+        annotate(own.join(ids, "doc_id"), "text", _SET, lambda: _set_maker(words), keep=["doc_id"]).select(
             F.col("row.doc_id").alias("id"), "result.shingles"
         )
     )

@@ -199,7 +199,7 @@ def pack_documents(
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     own = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    cut = annotate(own, "text", _PIECES, lambda: _piece_maker(folder, capacity, end_id))
+    cut = annotate(own, "text", _PIECES, lambda: _piece_maker(folder, capacity, end_id), keep=["doc_id"])
     first = (F.col("n_tokens") - 1) % capacity + 1
     pieces = store(
         cut.select("row.doc_id", "result.n_tokens", F.posexplode("result.crcs").alias("piece", "ids_crc32")).select(
