@@ -11,6 +11,7 @@ themselves and locate the offending sentences.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,19 +57,19 @@ def fit(texts: list[str], toxic: list[int], *, steps: int = 200, rate: float = 0
         weights[-1] = -30
         return weights
     index: dict[str, int] = {}
-    words, of_sentence, of_doc = [], [], []
+    words, of_sentence, of_doc, n_sentences = [], [], [], 0
     for d, text in enumerate(texts):
-        of_doc.append(d)
-        for token in TOKEN.findall(text.lower()):
-            if token in _ENDS:
-                of_doc.append(d)
-            else:
-                words.append(index.setdefault(token, len(index)))
-                of_sentence.append(len(of_doc) - 1)
+        tokens = TOKEN.findall(text.lower())
+        ends = np.fromiter((t in _ENDS for t in tokens), bool, len(tokens))
+        own = np.fromiter((index.setdefault(t, len(index)) for t in tokens if t not in _ENDS), np.int32)
+        words.append(own)
+        of_sentence.append((n_sentences + np.cumsum(ends)[~ends]).astype(np.int32))
+        of_doc.append(np.full(1 + ends.sum(), d, np.int32))
+        n_sentences += len(of_doc[-1])
     if not index:
         weights[-1] = -30
         return weights
-    words, of_sentence, of_doc = np.array(words), np.array(of_sentence), np.array(of_doc)
+    words, of_sentence, of_doc = map(np.concatenate, (words, of_sentence, of_doc))
     features, y = word_features(list(index)), np.array(toxic, float)
     used, features = np.unique(features, return_inverse=True)
     features = features.reshape(len(index), -1)
@@ -137,8 +138,9 @@ def in_held_out_fold(doc_id: Column) -> Column:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> np.ndarray:
     """Fit the model on at most ``most`` labelled documents outside the
-    held-out fold, drawn by a hash of their ids. A document with several
-    labels counts as toxic if one says so; null labels and texts are left out."""
+    held-out fold, drawn by a hash of their ids. One task fits this bounded
+    sample. A document with several labels counts as toxic if one says so;
+    null labels and texts are left out."""
     drawn = (
         labels.where(F.col("toxic").isNotNull() & ~in_held_out_fold(F.col("doc_id")))
         .groupBy("doc_id")
@@ -146,16 +148,15 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS
         .orderBy(F.xxhash64("doc_id"))
         .limit(most)
     )
-    rows = (
-        docs.select("doc_id", "text")
-        .where("text is not null")
-        .join(F.broadcast(drawn), "doc_id")
-        .groupBy("doc_id", "toxic")
-        .agg(F.min("text").alias("text"))
-        .orderBy("doc_id")
-        .toPandas()
-    )
-    return fit(rows["text"].tolist(), rows["toxic"].tolist())
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
+
+    def model(sample: pd.DataFrame) -> pd.DataFrame:
+        sample = sample.drop_duplicates("doc_id").sort_values("doc_id")
+        weights = fit(sample["text"].tolist(), sample["toxic"].tolist())
+        return pd.DataFrame({"weights": [weights.astype("<f4").tobytes()]})
+
+    found = rows.groupBy().applyInPandas(model, "weights binary").first()
+    return np.frombuffer(found.weights, "<f4") if found else fit([], []).astype("<f4")
 
 
 def score_toxicity(
@@ -167,7 +168,7 @@ def score_toxicity(
     lower-cased offending sentences of a document whose score reaches
     ``threshold``. A null text scores like an empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
     return annotate(docs, text_col, _SCORES, lambda: _scorer(shared.value, threshold))
 
 
