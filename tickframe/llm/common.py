@@ -37,7 +37,7 @@ def annotate(
     text_col: str,
     result: T.StructType,
     make: Callable[[], Callable[[list[bytes | None]], list[pa.Array]]],
-    step_bytes: int = 16 << 20,
+    step_bytes: int = 2 << 20,
     keep: list[str] | None = None,
 ) -> DataFrame:
     """Run a batch function over a text column; return ``row`` and ``result``.

@@ -227,7 +227,7 @@ def identify_language(
     expected share of its words in that language. A text without letters is
     ``und`` with score 0, as is a null one."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return annotate(docs, text_col, _RESULT, lambda: _labeller(shared.value), keep=keep)
+    return annotate(docs, text_col, _RESULT, lambda: _labeller(shared.value), step_bytes=8 << 20, keep=keep)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

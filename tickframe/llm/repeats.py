@@ -33,7 +33,7 @@ from tickframe.llm.common import annotate, read_table, store
 WINDOW = 100
 ANCHOR = 32
 BLOCK_RUNS = 16384
-_STEP = 4 << 20
+_STEP = 2 << 20
 
 _BYTES = np.random.default_rng(23).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
