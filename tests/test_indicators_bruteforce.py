@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 
 from tickframe.operators.indicators import compute_indicators
+from tickframe.operators.positions import position_bars
 from tickframe.operators.ranking import global_rank
 from tickframe.plans.common import positioned_bars
 from pyspark.sql import functions as F
@@ -60,3 +61,52 @@ def test_global_rank_equals_row_number(spark):
     assert (ranked["r"].to_numpy() == want.to_numpy()).all()
     sizes = ranked.groupby("g")["group_size"].first().to_dict()
     assert sizes == {"hot": 600, "cold": 5, "one": 1}
+
+
+def _made_up_bars(spark, closes: dict[str, list]):
+    """Positioned bars of invented series that the feed's tables don't hold."""
+    rows = [(s, t, None if c is None else float(c)) for s, own in closes.items() for t, c in enumerate(own, 1)]
+    bars = spark.createDataFrame(rows, "series_id string, t long, close double")
+    seconds = F.timestamp_seconds("t").cast("timestamp_ntz")
+    price = [F.col("close").alias(c) for c in ("open", "high", "low")]
+    return position_bars(bars.select("series_id", seconds.alias("ts"), *price, "close", F.lit(1.0).alias("volume_base")))
+
+
+def _wilder_rsi(x: list[float], n: int) -> list[float]:
+    gain = loss = 0.0
+    out = [np.nan] * len(x)
+    for k in range(1, len(x)):
+        up, down = max(x[k] - x[k - 1], 0.0), max(x[k - 1] - x[k], 0.0)
+        if k <= n:
+            gain, loss = gain + up / n, loss + down / n
+        else:
+            gain, loss = ((n - 1) * gain + up) / n, ((n - 1) * loss + down) / n
+        if k >= n and gain + loss > 0:
+            out[k] = 100 * gain / (gain + loss)
+    return out
+
+
+def test_rsi_after_a_long_flat_stretch(spark):
+    rng = np.random.default_rng(1)
+    closes = [*(100 + rng.normal(size=400).cumsum()), *[77.0] * 6000]
+    got = compute_indicators(_made_up_bars(spark, {"flat": closes}), {"rsi"}).toPandas().sort_values("t")
+    for n in (10, 30):
+        assert _close(got[f"rsi_{n}"], pd.Series(_wilder_rsi(closes, n)), 1e-6), n
+
+
+def test_null_closes_and_extreme_prices(spark):
+    rng = np.random.default_rng(2)
+    moves = np.round(rng.normal(size=300).cumsum(), 3)
+    closes = {
+        "gap": [*(50 + moves), *[None] * 5000, 50.0],
+        "large": list(1e12 + 64 * moves.round()),
+        "small": [1e-12 * (50 + m.round()) for m in moves],
+    }
+    got = compute_indicators(_made_up_bars(spark, closes), {"ema", "label"}).toPandas().sort_values(["series_id", "t"])
+    for name in ("large", "small"):
+        own = got[got.series_id == name]
+        x = pd.Series(closes[name])
+        want = x.rolling(10, min_periods=1).mean() > x.rolling(60, min_periods=1).mean() * (1 + 1e-15)
+        assert (own["signal"].to_numpy() == want.astype(float).to_numpy()).mean() > 0.99
+        assert own["signal"].iloc[0] == 0.0
+    assert len(got) == sum(map(len, closes.values()))

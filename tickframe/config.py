@@ -1,8 +1,8 @@
 """Where jobs keep lineage cuts and saved models.
 
 Both live under the shared folder the cluster names in
-``spark.checkpoint.dir``; a session without one falls back to the SQL
-warehouse folder. Nothing is written to machine-local temporary folders.
+``spark.checkpoint.dir``. Only a local session may do without that setting; it
+uses the SQL warehouse folder. Nothing is written to temporary folders.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir") + "/tickframe_work"
     return root.rstrip("/")
 

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-# Prices are compared as decimals with 16 fractional digits: enough for ticks
-# of 1e-8 and below, and small enough that a windowed sum of 60 values times a
-# two-digit count stays within 38 digits, so no rounding happens.
-PRICE_DECIMAL = "decimal(25,16)"
-COUNT_DECIMAL = "decimal(2,0)"
+# A price is compared as a decimal with 16 fractional digits, enough for ticks
+# of 1e-8 and below. Whole and fractional parts are summed apart: prices up to
+# 1e22 and windows of up to 99,999 rows stay within 38 digits, without rounding.
+PRICE_DECIMAL = "decimal(38,16)"
+WHOLE_DECIMAL = "decimal(22,0)"
+PART_DECIMAL = "decimal(17,16)"
+COUNT_DECIMAL = "decimal(5,0)"
 
 
 def nan_to_null(col: Column | str) -> Column:
@@ -41,16 +44,25 @@ def from_epoch_micros(col: Column | str) -> Column:
     )
 
 
-def exact_mean_greater(
-    sum_a: Column, count_a: Column, sum_b: Column, count_b: Column
-) -> Column:
-    """True when sum_a / count_a > sum_b / count_b, compared without rounding.
+def exact_mean_greater(price: Column, window_a: WindowSpec, window_b: WindowSpec) -> Column:
+    """True when the mean price over ``window_a`` exceeds that over
+    ``window_b``, compared without rounding.
 
-    The sums must be decimal sums of :data:`PRICE_DECIMAL` values over windows
-    of at most 99 rows; the comparison cross-multiplies so that equal prices
-    can never look different. Null when either count is zero.
+    The comparison multiplies each sum by the other window's count, so equal
+    prices can never look different. Null when either window has no price.
     """
+    exact = price.cast(PRICE_DECIMAL)
+    whole = F.floor(exact).cast(WHOLE_DECIMAL)
+    part = (exact - F.floor(exact)).cast(PART_DECIMAL)
+    count_a, count_b = F.count(price).over(window_a), F.count(price).over(window_b)
+
+    def difference(value: Column) -> Column:
+        a = F.sum(value).over(window_a) * count_b.cast(COUNT_DECIMAL)
+        return a - F.sum(value).over(window_b) * count_a.cast(COUNT_DECIMAL)
+
+    # With w whole and p = floor(p) + rest: w + p > 0 without adding across scales.
+    parts = difference(part)
+    units = difference(whole) + F.floor(parts)
     return F.when(
-        (count_a > 0) & (count_b > 0),
-        (sum_a * count_b.cast(COUNT_DECIMAL)) > (sum_b * count_a.cast(COUNT_DECIMAL)),
+        (count_a > 0) & (count_b > 0), (units > 0) | ((units == 0) & (parts > F.floor(parts)))
     )

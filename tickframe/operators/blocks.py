@@ -151,7 +151,9 @@ def apply_carries(df: DataFrame, scans: list[Scan]) -> DataFrame:
             )
         else:
             E = f"{s.out}__E"
-            horizon = int(math.ceil(60.0 / math.log(1.0 / s.decay))) if s.decay > 0 else 0
+            # Beyond this distance a weight is 0 in double precision, so the
+            # whole history counts.
+            horizon = int(math.ceil(745.0 / math.log(1.0 / s.decay))) if s.decay > 0 else 0
             by_step = Window.partitionBy("series_id").orderBy(E).rangeBetween(-horizon, 0)
             b = F.lit(float(s.decay))
             inclusive = F.aggregate(

@@ -33,7 +33,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.functions.columns import PRICE_DECIMAL, exact_mean_greater
+from tickframe.functions.columns import exact_mean_greater
 from tickframe.operators.blocks import (
     DEFAULT_BLOCK_ROWS,
     Scan,
@@ -181,16 +181,10 @@ def compute_indicators(
     x = F.col("close")
     first: dict[str, Column] = {}
     if "label" in need:
-        xd = x.cast(PRICE_DECIMAL)
         fs, fl = frame(label_windows[0]), frame(label_windows[1])
         first["mean_10"] = F.avg(x).over(fs)
         first["mean_60"] = F.avg(x).over(fl)
-        first["signal"] = F.when(
-            exact_mean_greater(
-                F.sum(xd).over(fs), F.count(x).over(fs), F.sum(xd).over(fl), F.count(x).over(fl)
-            ),
-            F.lit(1.0),
-        ).otherwise(F.lit(0.0))
+        first["signal"] = F.when(exact_mean_greater(x, fs, fl), F.lit(1.0)).otherwise(F.lit(0.0))
     if "ma" in need:
         for n in spans:
             f = frame(n)
@@ -287,7 +281,7 @@ def compute_indicators(
     if "ema" in need:
         for n in spans:
             final[f"ema_{n}"] = F.when(
-                F.col("nn") >= n, F.col(f"_ema_num_{n}") / F.col(f"_ema_den_{n}")
+                F.col("nn") >= n, F.try_divide(F.col(f"_ema_num_{n}"), F.col(f"_ema_den_{n}"))
             )
     if "wilder" in need:
         for n in spans:
