@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.config import ensure_checkpoint_dir
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (its smallest reachable id) of every end of the
@@ -17,6 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     adaptive execution can split, so a node with very many links is no
     bottleneck.
     """
+    ensure_checkpoint_dir(links.sparkSession)
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
     edges, state = edges.checkpoint(), None
     while True:
