@@ -25,6 +25,8 @@ from tickframe.llm.common import read_table, store
 TOP = 20
 SEGMENTS = (1, 4, 16)
 QUERY_BLOCK, CANDIDATE_BLOCK = 2048, 8192
+#: Queries whose bounds and scores are computed together, as matrix products.
+QUERY_BATCH = 64
 
 
 def _profile(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -49,24 +51,39 @@ def best_of_block(queries: pd.DataFrame, candidates: pd.DataFrame, top: int) ->
     else:
         exact_q, exact_c = q.astype(object), c.astype(object)
     profiles = [(_profile(q.astype(float), s), _profile(c.astype(float), s)) for s in SEGMENTS]
-    ids, found = candidates["id"].to_numpy(), []
-    for at, own in enumerate(queries["id"].to_numpy()):
-        bound = profiles[0][1] @ profiles[0][0][at]
-        bound[ids == own] = -np.inf
-        tried = np.argpartition(-bound, min(4 * top, len(ids) - 1))[: 4 * top]
-        tried = tried[ids[tried] != own]
-        scores = exact_c[tried] @ exact_q[at]
-        bar = np.sort(scores)[-top] if len(scores) >= top else -np.inf
-        left = np.flatnonzero(ids != own)
+    ids, own, found = candidates["id"].to_numpy(), queries["id"].to_numpy(), []
+    for start in range(0, len(own), QUERY_BATCH):
+        at = slice(start, start + QUERY_BATCH)
+        other = own[at, None] != ids
+        bar = _first_bar(profiles[0][0][at] @ profiles[0][1].T, other, exact_q[at], exact_c, top)
+        left = np.arange(len(ids))  # candidates that some query of the batch still needs
         for by_query, by_candidate in profiles:
-            high = by_candidate[left] @ by_query[at]
-            left = left[high >= float(bar) - 1e-9 * (1 + np.abs(high))]
-        scores = exact_c[left] @ exact_q[at]
-        best = np.argsort(-scores, kind="stable")[:top]
-        found.append(pd.DataFrame({"query_id": own, "vec_id": ids[left[best]], "score": scores[best]}))
+            high = by_query[at] @ by_candidate[left].T
+            needed = other[:, left] & (high >= bar[:, None] - 1e-9 * (1 + np.abs(high)))
+            left = left[needed.any(axis=0)]
+        scores = exact_q[at] @ exact_c[left].T
+        for query, row, allowed in zip(own[at], scores, other[:, left], strict=True):
+            mine = np.flatnonzero(allowed)
+            if len(mine) > top:
+                mine = mine[row[mine] >= np.partition(row[mine], -top)[-top]]
+            best = mine[np.argsort(-row[mine], kind="stable")[:top]]
+            found.append(pd.DataFrame({"query_id": query, "vec_id": ids[left[best]], "score": row[best]}))
     return pd.concat(found)[names].astype("int64")
 
 
+def _first_bar(bound: np.ndarray, other: np.ndarray, exact_q: np.ndarray, exact_c: np.ndarray, top: int) -> np.ndarray:
+    """A score that ``top`` candidates of each query reach: the ``top``-th best
+    of those with the highest bounds."""
+    tries = min(4 * top, bound.shape[1])
+    tried = np.argpartition(-np.where(other, bound, -np.inf), tries - 1, axis=1)[:, :tries]
+    bar = np.full(len(bound), -np.inf)
+    for i, mine in enumerate(tried):
+        mine = mine[other[i, mine]]
+        if len(mine) >= top:
+            bar[i] = np.sort(exact_c[mine] @ exact_q[i])[-top]
+    return bar
+
+
 def top_k(
     vectors: DataFrame, is_query: str, *, top: int = TOP, scale: int = 64, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
