@@ -114,23 +114,25 @@ def repeated_windows(runs: pd.DataFrame, window: int) -> pd.DataFrame:
     columns = np.zeros((width, len(runs)), np.uint8)
     for at, text in enumerate(runs["text"]):
         columns[lead - ahead[at] : lead - ahead[at] + size[at], at] = np.frombuffer(text, np.uint8)
-    anchors = runs["anchor"].to_numpy()
-    order = np.argsort(anchors, kind="stable")
-    common = np.where(np.append(True, np.diff(anchors[order]) != 0), -1, 0)  # -1: another anchor
+    group_of = np.unique(runs["anchor"].to_numpy(), return_inverse=True)[1]
+    group_of = group_of.astype(np.uint16 if group_of.max() < 1 << 16 else np.int64)  # short keys sort faster
+    order = np.argsort(group_of, kind="stable")
+    groups = group_of[order]  # the same in every round: anchors keep their places
+    head = np.append(True, groups[1:] != groups[:-1])
+    common = np.where(head, -1, 0)  # -1: another anchor
     repeated = np.zeros(columns.shape, bool)
     for column in range(width - 1, -1, -1):
         symbols = columns[column][order]
-        edge = np.cumsum(common < 0)
-        new = np.lexsort((symbols, edge))
-        shared = np.zeros(len(new), np.int64)
-        for symbol in np.flatnonzero(np.bincount(symbols)):
-            own = np.flatnonzero(symbols == symbol)
-            # Shortest common prefix from the last suffix with this symbol to the next.
-            if len(own) > 1:
-                shared[own[1:]] = np.minimum.reduceat(common, own + 1 if own[-1] + 1 < len(common) else own[:-1] + 1)[: len(own) - 1]
-        first = np.append(True, (np.diff(symbols[new]) != 0) | (np.diff(edge[new]) != 0))
-        shared = shared[new]
-        common = np.where(np.append(True, np.diff(edge[new]) != 0), -1, np.where(first, 0, shared + 1))
+        new = np.argsort(symbols, kind="stable")
+        new = new[np.argsort(groups[new], kind="stable")]
+        symbols = symbols[new]
+        same = np.flatnonzero(~head[1:] & (symbols[1:] == symbols[:-1])) + 1
+        # Shortest common prefix from the last suffix with this symbol to the next.
+        between = np.stack([new[same - 1] + 1, new[same] + 1], axis=1).ravel()
+        shared = np.where(head, -1, 0)
+        if len(same):
+            shared[same] = np.minimum.reduceat(np.append(common, 0), between)[::2] + 1
+        common = shared
         order = order[new]
         if column < width - window + 1:
             inside = (column >= lead - ahead[order]) & (column < lead - ahead[order] + n[order])
@@ -144,15 +146,16 @@ def repeated_windows(runs: pd.DataFrame, window: int) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": runs["doc_id"].to_numpy()[at], "start": start, "n": end - begin})
 
 
-def _cleaned(text: bytes, ranges: list[dict], window: int) -> tuple[int, int, int, bytes]:
+def _cleaned(text: bytes, start: np.ndarray, n: np.ndarray, window: int) -> tuple[int, int, int, bytes]:
     """Length, removed bytes, removed spans and the rest of a text."""
-    change = np.zeros(len(text) + 1, np.int64)
-    start = np.array([r["start"] for r in ranges], np.int64)
+    if not len(start):
+        return len(text), 0, 0, text
+    change = np.zeros(len(text) + 1, np.int32)
     np.add.at(change, start, 1)
-    np.add.at(change, start + [r["n"] + window - 1 for r in ranges], -1)
-    gone = np.cumsum(change)[:-1] > 0
-    spans = int(np.count_nonzero(np.diff(gone, prepend=False) & gone))
-    return len(text), int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()
+    np.add.at(change, start + n + (window - 1), -1)
+    gone = np.cumsum(change[:-1]) > 0
+    spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[0])
+    return len(text), int(np.count_nonzero(gone)), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()
 
 
 def _window_matches(runs: DataFrame, window: int) -> DataFrame:
@@ -226,10 +229,11 @@ def remove_repeats(
     def clean(batches):
         for batch in batches:
             for one in (batch[at : at + 64] for at in range(0, len(batch), 64)):
-                rows = [
-                    _cleaned(text or b"", found, window) if found else (len(text or b""), 0, 0, text or b"")
-                    for text, found in zip(one["text"].to_pylist(), one["ranges"].to_pylist(), strict=True)
-                ]
+                found = one["ranges"]
+                flat, ends = found.flatten(), np.cumsum(found.value_lengths().fill_null(0).to_numpy())
+                start, n = (np.split(flat.field(i).to_numpy(), ends[:-1]) for i in (0, 1))
+                texts = one["text"].to_pylist()
+                rows = [_cleaned(text or b"", *own, window) for text, *own in zip(texts, start, n, strict=True)]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64()] * 3 + [pa.binary()], strict=True)]
                 yield pa.RecordBatch.from_arrays([one["doc_id"], *columns], ["doc_id", *_CLEANED.names])
 
