@@ -6,10 +6,9 @@ Two kinds:
   analysis): one aggregation computes every group's sufficient statistics at
   once; scoring is a column expression over a join with the small
   per-group parameter table. No group is ever gathered in one task.
-- **MLlib estimators per group** (logistic regression, trees, forests,
-  boosting, perceptrons): each group is fitted by a distributed MLlib job on
-  its slice of a cached table; groups run concurrently from a thread pool.
-  AdaBoost (discrete SAMME) is built from weighted MLlib stumps.
+- **MLlib forests per group**, for models that are saved: each group is fitted
+  by a distributed MLlib job on its slice of a cached table; groups run
+  concurrently from a thread pool.
 
 Training and scoring frames hold the group keys, the feature columns and
 ``label`` (0.0/1.0).
@@ -25,15 +24,9 @@ from typing import Callable
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassifier,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -181,22 +174,6 @@ class ModelSpec:
     scaled: bool = False
 
 
-def logistic_regression_spec(c: float = 1.0, max_iter: int = 100) -> ModelSpec:
-    # 0.5 |w|^2 + C sum(logloss) equals N C (mean logloss + (1 / (N C)) |w|^2 / 2).
-    return ModelSpec(
-        "LR",
-        lambda n: LogisticRegression(
-            regParam=1.0 / (c * max(n, 1)), elasticNetParam=0.0, maxIter=max_iter,
-            standardization=False, family="binomial",
-        ),
-    )
-
-
-def decision_tree_spec() -> ModelSpec:
-    return ModelSpec("CART", lambda n: DecisionTreeClassifier(maxDepth=30, impurity="gini",
-                                                              minInstancesPerNode=1, seed=7))
-
-
 def random_forest_spec(num_trees: int = 100, max_depth: int = 30, impurity: str = "gini",
                        scaled: bool = False) -> ModelSpec:
     return ModelSpec(
@@ -207,20 +184,6 @@ def random_forest_spec(num_trees: int = 100, max_depth: int = 30, impurity: str
     )
 
 
-def gradient_boosting_spec() -> ModelSpec:
-    return ModelSpec("GBM", lambda n: GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1,
-                                                    lossType="logistic", seed=7))
-
-
-def mlp_spec(n_features: int, hidden: int = 100, max_iter: int = 200) -> ModelSpec:
-    return ModelSpec(
-        "NN",
-        lambda n: MultilayerPerceptronClassifier(layers=[n_features, hidden, 2], maxIter=max_iter,
-                                                 seed=7),
-        scaled=True,
-    )
-
-
 def _pipeline(spec: ModelSpec, features: list[str], n: int) -> Pipeline:
     stages = [VectorAssembler(inputCols=features, outputCol="features_raw", handleInvalid="error")]
     if spec.scaled:
@@ -286,136 +249,3 @@ def score_groups(models: dict[tuple, PipelineModel | None], score: DataFrame, tr
 def group_list(df: DataFrame, keys: list[str]) -> list[tuple]:
     """Distinct group keys, sorted (one row per group reaches the driver)."""
     return [tuple(r) for r in df.select(*keys).distinct().orderBy(*keys).collect()]
-
-
-def fit_and_score(train: DataFrame, score: DataFrame, keys: list[str], features: list[str],
-                  spec: ModelSpec, parallelism: int = 8) -> DataFrame:
-    groups = group_list(train, keys)
-    models = fit_groups(train, keys, features, spec, groups, parallelism)
-    return score_groups(models, score, train, keys)
-
-
-# --------------------------------------------------------------------------
-# AdaBoost (discrete SAMME) from group-wise stumps
-# --------------------------------------------------------------------------
-
-
-def feature_bins(train: DataFrame, bin_keys: list[str], features: list[str],
-                 n_bins: int = 32, accuracy: int = 10_000) -> DataFrame:
-    """Candidate split thresholds per group and feature (approximate quantiles)."""
-    probs = [i / n_bins for i in range(1, n_bins)]
-    aggs = [F.array_distinct(F.percentile_approx(f, probs, accuracy)).alias(f"_t{i}")
-            for i, f in enumerate(features)]
-    return train.groupBy(*bin_keys).agg(*aggs)
-
-
-def _count_below(thresholds: Column, x: Column) -> Column:
-    return F.size(F.filter(thresholds, lambda t: t < x))
-
-
-def with_bins(df: DataFrame, bins: DataFrame, bin_keys: list[str], features: list[str]) -> DataFrame:
-    """Add ``_xs`` (feature values) and ``_bins``: per feature, how many thresholds lie below x.
-
-    A split at threshold j sends rows with bin <= j to the left.
-    """
-    j = df.join(bins, bin_keys, "inner")
-    bin_cols = [_count_below(F.col(f"_t{i}"), F.col(f)) for i, f in enumerate(features)]
-    thr = F.array(*[F.col(f"_t{i}") for i in range(len(features))])
-    return j.withColumns({
-        "_xs": F.array(*[F.col(f) for f in features]),
-        "_bins": F.array(*bin_cols),
-        "_thr": thr,
-    }).drop(*[f"_t{i}" for i in range(len(features))])
-
-
-def _best_stumps(rows: DataFrame, keys: list[str], n_features: int) -> DataFrame:
-    exploded = rows.select(*keys, "label", "_w", F.posexplode("_bins").alias("_f", "_b"))
-    hist = exploded.groupBy(*keys, "_f", "_b").agg(
-        F.sum(F.col("_w") * F.col("label")).alias("_w1"),
-        F.sum(F.col("_w") * (1 - F.col("label"))).alias("_w0"),
-    )
-    cum = Window.partitionBy(*keys, "_f").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    tot = Window.partitionBy(*keys, "_f")
-    h = hist.withColumns({
-        "_l1": F.sum("_w1").over(cum), "_l0": F.sum("_w0").over(cum),
-        "_t1": F.sum("_w1").over(tot), "_t0": F.sum("_w0").over(tot),
-    })
-    h = h.withColumns({"_r1": F.col("_t1") - F.col("_l1"), "_r0": F.col("_t0") - F.col("_l0")})
-    err = F.least("_l1", "_l0") + F.least("_r1", "_r0")
-    h = h.withColumns({
-        "_err": err / (F.col("_t1") + F.col("_t0")),
-        "_left": F.when(F.col("_l1") > F.col("_l0"), F.lit(1.0)).otherwise(F.lit(0.0)),
-        "_right": F.when(F.col("_r1") > F.col("_r0"), F.lit(1.0)).otherwise(F.lit(0.0)),
-    })
-    best = h.groupBy(*keys).agg(
-        F.min(F.struct("_err", "_f", "_b", "_left", "_right")).alias("_s")
-    )
-    return best.select(*keys, F.col("_s._err").alias("err"), F.col("_s._f").alias("feature"),
-                       F.col("_s._b").alias("bin"), F.col("_s._left").alias("left"),
-                       F.col("_s._right").alias("right"))
-
-
-def _stump_pred(stump: Column, bins: Column) -> Column:
-    side_left = bins[stump["feature"]] <= stump["bin"]
-    return F.when(side_left, stump["left"]).otherwise(stump["right"])
-
-
-def fit_adaboost(train: DataFrame, keys: list[str], bin_keys: list[str], features: list[str],
-                 rounds: int = 50, learning_rate: float = 1.0, checkpoint=None):
-    """Boost stumps for every group at once; returns (stumps, bins).
-
-    ``stumps`` has one row per group with an array of (feature, bin, left,
-    right, alpha). Each round costs one aggregation over the weighted rows
-    and a checkpoint of the new weights (``checkpoint`` maps a DataFrame to
-    a lineage-free copy).
-    """
-    bins = feature_bins(train, bin_keys, features)
-    rows = with_bins(train, bins, bin_keys, features).select(*keys, "label", "_bins")
-    n = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    rows = rows.join(n, keys, "inner").withColumn("_w", F.lit(1.0) / F.col("_n")).drop("_n")
-    rows = rows.withColumn("_active", F.lit(True))
-    if checkpoint is not None:
-        rows = checkpoint(rows)
-    stumps = None
-    lr = float(learning_rate)
-    for r in range(rounds):
-        best = _best_stumps(rows.where(F.col("_active")), keys, len(features))
-        e = F.col("err")
-        alpha = F.when(e <= 0, F.lit(1.0)).otherwise(F.lit(lr) * F.log((1 - e) / e))
-        keep = e < 0.5
-        best = best.withColumn("alpha", alpha).withColumn("_keep", keep).withColumn(
-            "_stop", (e <= 0) | (e >= 0.5)
-        ).withColumn("round", F.lit(r))
-        if checkpoint is not None:
-            best = checkpoint(best)
-        kept = best.where("_keep").select(*keys, F.struct("round", "feature", "bin", "left", "right", "alpha").alias("s"))
-        stumps = kept if stumps is None else stumps.unionByName(kept)
-        upd = best.select(*keys, F.struct("feature", "bin", "left", "right").alias("_st"), "alpha", "err", "_stop")
-        j = rows.join(upd, keys, "left")
-        miss = (_stump_pred(F.col("_st"), F.col("_bins")) != F.col("label")).cast("double")
-        z = (1 - F.col("err")) + F.col("err") * F.exp(F.col("alpha"))
-        new_w = F.col("_w") * F.exp(F.col("alpha") * miss) / z
-        rows = j.select(
-            *keys, "label", "_bins",
-            F.when(F.col("_active") & ~F.coalesce(F.col("_stop"), F.lit(True)), new_w).otherwise(F.col("_w")).alias("_w"),
-            (F.col("_active") & ~F.coalesce(F.col("_stop"), F.lit(True))).alias("_active"),
-        )
-        if checkpoint is not None:
-            rows = checkpoint(rows)
-    model = stumps.groupBy(*keys).agg(F.array_sort(F.collect_list("s")).alias("stumps"))
-    if checkpoint is not None:
-        model = checkpoint(model)
-    return model, bins
-
-
-def predict_adaboost(model: DataFrame, bins: DataFrame, score: DataFrame, keys: list[str],
-                     bin_keys: list[str], features: list[str]) -> DataFrame:
-    """SAMME vote of the stumps; ties go to 0.0."""
-    rows = with_bins(score, bins, bin_keys, features)
-    j = rows.join(model, keys, "inner")
-    vote = F.aggregate(
-        F.col("stumps"), F.lit(0.0),
-        lambda acc, s: acc + s["alpha"] * (F.lit(2.0) * _stump_pred(s, F.col("_bins")) - F.lit(1.0)),
-    )
-    out = j.withColumn("prediction", F.when(vote > 0, F.lit(1.0)).otherwise(F.lit(0.0)))
-    return out.drop("stumps", "_xs", "_bins", "_thr")

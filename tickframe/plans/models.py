@@ -2,16 +2,14 @@
 
 Training and validation rows come from the seeded 80/20 split of the feature
 table; features are the 21 feature columns and the label is ``signal``.
-Every model is fitted separately per instrument. Cross-validation uses the
-ten hash-ordered folds of the training rows; for the group-wise learners the
-nine training folds of every held-out fold are replicated once, so all
-(instrument, fold) fits run as one set of aggregations.
+Every model is fitted separately per instrument, on all training rows or a
+sample of about ``FIT_ROWS`` of them. Cross-validation uses the ten hash-ordered
+folds of the training rows, and all (instrument, fold, model) fits run as one job.
 """
 
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tickframe.config import checkpointer, new_work_path, work_root
 from tickframe.operators import classifiers as C
+from tickframe.operators import sampled_models as M
 from tickframe.operators.indicators import FEATURE_COLUMNS
 from tickframe.plans.experiments import rank_candidates
 from tickframe.plans.features import build_feature_table
@@ -31,7 +30,8 @@ OUT = ["series_id", "ts", "label", "prediction"]
 
 
 def _prepared(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, scaled: bool = False):
-    rows = labelled_split(spark, tables_dir, seed).select("series_id", "ts", "label", "split", "fold", *FEATURES)
+    rows = labelled_split(spark, tables_dir, seed).select(
+        "series_id", "ts", "label", "split", "fold", "group_size", "n_validation", *FEATURES)
     if scaled:
         stats = scaling_stats(rows.where(F.col("split") == "train"), KEYS, FEATURES)
         rows = apply_scaling(rows, stats, KEYS, FEATURES)
@@ -39,9 +39,16 @@ def _prepared(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, sc
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "validation")
 
 
-def _mllib(spark, tables_dir, spec: C.ModelSpec, scaled=False) -> DataFrame:
-    train, valid = _prepared(spark, tables_dir, scaled=scaled)
-    return C.fit_and_score(train, valid, KEYS, FEATURES, spec).select(*OUT)
+def _sample(train: DataFrame) -> DataFrame:
+    return M.fit_sample(train, F.col("group_size") - F.col("n_validation"), ["series_id", "ts"])
+
+
+def _validate(spark: SparkSession, tables_dir: str, model: M.Model) -> DataFrame:
+    """Predictions of one model per instrument on the validation rows."""
+    train, valid = _prepared(spark, tables_dir)
+    models = {"model": model}
+    fitted = M.fit_models(_sample(train), KEYS, FEATURES, models)
+    return M.score_models(fitted, valid, KEYS, FEATURES, models, ["ts", "label"]).select(*OUT)
 
 
 def gaussian_nb(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,36 +65,32 @@ def linear_discriminant(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """L2 logistic regression (C = 1) per instrument on unscaled features."""
-    return _mllib(spark, tables_dir, C.logistic_regression_spec())
+    return _validate(spark, tables_dir, M.logistic())
 
 
 def decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deep Gini tree per instrument."""
-    return _mllib(spark, tables_dir, C.decision_tree_spec())
+    return _validate(spark, tables_dir, M.single_tree())
 
 
 def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """100 bootstrapped deep Gini trees per instrument."""
-    return _mllib(spark, tables_dir, C.random_forest_spec())
+    return _validate(spark, tables_dir, M.forest())
 
 
 def gradient_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """100 depth-3 boosted trees, step 0.1, logistic loss, per instrument."""
-    return _mllib(spark, tables_dir, C.gradient_boosting_spec())
+    return _validate(spark, tables_dir, M.boosted_trees())
 
 
 def mlp_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One hidden layer of 100 units on standardised features, per instrument."""
-    spec = C.mlp_spec(len(FEATURES))
-    spec = C.ModelSpec(spec.name, spec.build, scaled=False)
-    return _mllib(spark, tables_dir, spec, scaled=True)
+    return _validate(spark, tables_dir, M.network())
 
 
 def adaboost(spark: SparkSession, tables_dir: str, rounds: int = 50) -> DataFrame:
     """Discrete SAMME boosting of 50 stumps per instrument."""
-    train, valid = _prepared(spark, tables_dir)
-    model, bins = C.fit_adaboost(train, KEYS, KEYS, FEATURES, rounds, 1.0, checkpointer(spark))
-    return C.predict_adaboost(model, bins, valid, KEYS, KEYS, FEATURES).select(*OUT)
+    return _validate(spark, tables_dir, M.boosted_stumps(rounds))
 
 
 # --------------------------------------------------------------------------
@@ -217,88 +220,61 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cv_frames(train: DataFrame, k: int = 10) -> tuple[DataFrame, DataFrame]:
-    """Replicated training rows and held-out rows keyed by (series_id, cv_fold)."""
+    """Sampled training rows of each held-out fold, and the held-out rows, keyed
+    by (series_id, cv_fold)."""
     folds = F.array(*[F.lit(i) for i in range(k)])
-    fit = train.withColumn("cv_fold", F.explode(F.filter(folds, lambda f: f != F.col("fold"))))
-    held = train.withColumn("cv_fold", F.col("fold"))
-    return fit, held
+    fit = _sample(train).withColumn("cv_fold", F.explode(F.filter(folds, lambda f: f != F.col("fold"))))
+    return fit, train.withColumn("cv_fold", F.col("fold"))
 
 
 def fold_scores(pred: DataFrame) -> DataFrame:
-    return pred.groupBy("series_id", F.col("cv_fold").alias("fold")).agg(
+    """``n_test`` and accuracy (``score``) per instrument, model and fold."""
+    return pred.groupBy("series_id", "model_name", F.col("cv_fold").alias("fold")).agg(
         F.count(F.lit(1)).alias("n_test"),
         F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("score"),
     )
 
 
-def _cv_mllib(train: DataFrame, spec: C.ModelSpec, k: int = 10) -> DataFrame:
-    fit, held = cv_frames(train, k)
-    fit = fit.persist()
-    return fold_scores(C.fit_and_score(fit, held, CV_KEYS, FEATURES, spec))
+def _cross_validated(train: DataFrame, models: dict[str, M.Model]) -> DataFrame:
+    fit, held = cv_frames(train)
+    fitted = checkpointer(train.sparkSession)(M.fit_models(fit, CV_KEYS, FEATURES, models))
+    return fold_scores(M.score_models(fitted, held, CV_KEYS, FEATURES, models, ["label"]))
 
 
-def cross_validate(spark: SparkSession, tables_dir: str, spec: C.ModelSpec | None = None) -> DataFrame:
+def cross_validate(spark: SparkSession, tables_dir: str, model: M.Model | None = None) -> DataFrame:
     """Ten-fold accuracy of one classifier (default: the library-default forest)."""
     train, _ = _prepared(spark, tables_dir)
-    return _cv_mllib(train, spec or C.random_forest_spec()).select("series_id", "fold", "n_test", "score")
+    return _cross_validated(train, {"model": model or M.forest()}).drop("model_name")
 
 
 def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fold accuracy of the nine classifier families on identical folds."""
+    """Fold accuracy of the nine classifier families on identical folds, as a
+    written table."""
     train, _ = _prepared(spark, tables_dir)
-    scaled_train, _ = _prepared(spark, tables_dir, scaled=True)
+    scores = _cross_validated(train, {
+        "LR": M.logistic(), "KNN": M.neighbours(), "CART": M.single_tree(), "NN": M.network(),
+        "AB": M.boosted_stumps(), "GBM": M.boosted_trees(), "RF": M.forest()})
     fit, held = cv_frames(train)
-    fit = fit.persist()
-    results = []
-    results.append(("NB", fold_scores(C.gaussian_nb(fit, held, CV_KEYS, FEATURES))))
-    results.append(("LDA", fold_scores(C.linear_discriminant(fit, held, CV_KEYS, FEATURES))))
-    model, bins = C.fit_adaboost(fit, CV_KEYS, KEYS, FEATURES, 50, 1.0, checkpointer(spark))
-    results.append(("AB", fold_scores(C.predict_adaboost(model, bins, held, CV_KEYS, KEYS, FEATURES))))
-    for spec in (C.logistic_regression_spec(), C.decision_tree_spec(), C.gradient_boosting_spec(),
-                 C.random_forest_spec()):
-        results.append((spec.name, _cv_mllib(train, spec)))
-    nn = C.mlp_spec(len(FEATURES))
-    results.append(("NN", _cv_mllib(scaled_train, C.ModelSpec(nn.name, nn.build, False))))
-    out = None
-    for name, df in results:
-        df = df.select("series_id", F.lit(name).alias("model_name"), "fold", "n_test", "score")
-        out = df if out is None else out.unionByName(df)
-    return out
+    for name, learn in (("NB", C.gaussian_nb), ("LDA", C.linear_discriminant)):
+        found = learn(fit, held, CV_KEYS, FEATURES).withColumn("model_name", F.lit(name))
+        scores = scores.unionByName(fold_scores(found))
+    return checkpointer(spark)(scores.select("series_id", "model_name", "fold", "n_test", "score"))
 
 
 GRID = [(crit, depth, trees) for crit in ("gini", "entropy") for depth in (5, 10) for trees in (20, 80)]
 
 
 def tune_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Grid search of the forest by ten-fold accuracy; the best is refitted."""
+    """Grid search of the forest by ten-fold accuracy; the best candidate of
+    each instrument is refitted on its training rows and stored."""
     train, _ = _prepared(spark, tables_dir, scaled=True)
-    fit, held = cv_frames(train)
-    fit = fit.persist()
-
-    def run(cand):
-        crit, depth, trees = cand
-        spec = C.random_forest_spec(num_trees=trees, max_depth=depth, impurity=crit)
-        pred = C.fit_and_score(fit, held, CV_KEYS, FEATURES, spec, parallelism=4)
-        s = fold_scores(pred).groupBy("series_id").agg(
-            F.avg("score").alias("mean_score"), F.stddev_pop("score").alias("std_score"))
-        return s.select("series_id", F.lit(crit).alias("criterion"),
-                        F.lit(depth).cast("int").alias("max_depth"),
-                        F.lit(trees).cast("int").alias("n_trees"), "mean_score", "std_score")
-
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        parts = list(pool.map(run, GRID))
-    summary = parts[0]
-    for p in parts[1:]:
-        summary = summary.unionByName(p)
-    ranked = rank_candidates(summary, ["series_id"]).persist()
-    best = {r["series_id"]: (r["criterion"], r["max_depth"], r["n_trees"])
-            for r in ranked.where("is_best").collect()}
-    refit = {}
-    for series, (crit, depth, trees) in best.items():
-        spec = C.random_forest_spec(num_trees=trees, max_depth=depth, impurity=crit)
-        refit.update(C.fit_groups(train, KEYS, FEATURES, spec, [(series,)], 1))
-    save_dir = new_work_path(spark, "tuned_forest")
-    save_models(refit, save_dir, DEFAULT_SEED, spark)
-    return ranked.select("series_id", "criterion", "max_depth", "n_trees", "mean_score", "std_score",
-                         "rank", "is_best")
-
+    models = {f"{crit},{depth},{trees}": M.forest(trees, depth, crit) for crit, depth, trees in GRID}
+    part = F.split("model_name", ",")
+    summary = _cross_validated(train, models).groupBy("series_id", "model_name").agg(
+        F.avg("score").alias("mean_score"), F.stddev_pop("score").alias("std_score")).select(
+        "series_id", "model_name", part[0].alias("criterion"), part[1].cast("int").alias("max_depth"),
+        part[2].cast("int").alias("n_trees"), "mean_score", "std_score")
+    ranked = checkpointer(spark)(rank_candidates(summary, KEYS))
+    best = ranked.where("is_best").select("series_id", "model_name")
+    M.fit_models(_sample(train), KEYS, FEATURES, models, best).write.parquet(new_work_path(spark, "tuned_forest"))
+    return ranked.drop("model_name")

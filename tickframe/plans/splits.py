@@ -37,18 +37,18 @@ def assign_split(features: DataFrame, seed: int = DEFAULT_SEED, share: float = V
 
 
 def assign_folds(split: DataFrame, k: int = N_FOLDS) -> DataFrame:
-    """Add ``fold`` (0..k-1) to training rows, contiguous in hash order.
+    """Add ``fold`` (0..k-1) to training rows, contiguous in hash order; it is
+    null for validation rows.
 
     With N training rows, folds 0..(N mod k)-1 hold floor(N/k)+1 rows and
     the others floor(N/k), as in k-fold splitting of shuffled rows.
     """
-    train = split.where(F.col("split") == "train")
     n = F.col("group_size") - F.col("n_validation")
     r = F.col("split_rank") - F.col("n_validation") - 1  # 0-based among training rows
     q, m = F.floor(n / k), n % k
     big = m * (q + 1)
-    fold = F.when(r < big, F.floor(r / (q + 1))).otherwise(m + F.floor((r - big) / q))
-    return train.withColumn("fold", fold.cast("int"))
+    fold = F.when(r < big, F.floor(r / (q + 1))).otherwise(m + F.floor(F.try_divide(r - big, q)))
+    return split.withColumn("fold", F.when(F.col("split") == "train", fold).cast("int"))
 
 
 def train_test_split(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -59,7 +59,7 @@ def train_test_split(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_S
 def kfold_assignment(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Ten near-equal folds of each instrument's training rows."""
     split = assign_split(stored_feature_table(spark, tables_dir), seed)
-    return assign_folds(split).select("series_id", "ts", "fold")
+    return assign_folds(split).where("fold IS NOT NULL").select("series_id", "ts", "fold")
 
 
 def approx_split(features: DataFrame, seed: int, share: float = VALIDATION_SHARE) -> DataFrame:
@@ -108,8 +108,4 @@ def standard_scale(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEE
 def labelled_split(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Feature rows with ``label`` (= signal), ``split`` and, for training rows, ``fold``."""
     split = assign_split(stored_feature_table(spark, tables_dir), seed)
-    folds = assign_folds(split).select("series_id", "ts", "fold")
-    out = split.join(folds, ["series_id", "ts"], "left")
-    return out.withColumn("label", F.col("signal"))
-
-
+    return assign_folds(split).withColumn("label", F.col("signal"))
