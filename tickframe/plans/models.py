@@ -9,8 +9,10 @@ folds of the training rows, and all (instrument, fold, model) fits run as one jo
 
 from __future__ import annotations
 
+import hashlib
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,8 +104,10 @@ def signal_forest_spec() -> C.ModelSpec:
     return C.random_forest_spec(num_trees=80, max_depth=10, impurity="entropy")
 
 
-def default_model_dir(spark: SparkSession, seed: int = DEFAULT_SEED) -> str:
-    return f"{work_root(spark)}/signal_models/seed={seed}"
+def default_model_dir(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> str:
+    """Each folder of tables has its own saved models."""
+    tables = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/signal_models/tables={tables}/seed={seed}"
 
 
 def save_models(models: dict, model_dir: str, seed: int, spark: SparkSession) -> None:
@@ -127,7 +131,9 @@ def _safe(series: str) -> str:
 def load_manifest(spark: SparkSession, model_dir: str) -> dict:
     try:
         text = spark.read.text(f"{model_dir}/manifest").first()
-    except Exception as e:  # the folder is absent
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise FileNotFoundError(f"no saved signal models under {model_dir}") from e
     if text is None:
         raise FileNotFoundError(f"empty model manifest under {model_dir}")
@@ -157,7 +163,7 @@ def fit_signal_models(spark: SparkSession, tables_dir: str, model_dir: str, seed
 
 def train_signal_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and save the 80-tree entropy forest per instrument; score validation rows."""
-    models, train, valid = fit_signal_models(spark, tables_dir, default_model_dir(spark))
+    models, train, valid = fit_signal_models(spark, tables_dir, default_model_dir(spark, tables_dir))
     return C.score_groups(models, valid, train, KEYS).select(*OUT)
 
 
@@ -168,7 +174,7 @@ def score_with_saved_model(spark: SparkSession, tables_dir: str, model_dir: str
     first; a manifest that names a missing model fails with FileNotFoundError.
     """
     if model_dir is None:
-        model_dir = default_model_dir(spark)
+        model_dir = default_model_dir(spark, tables_dir)
         try:
             load_manifest(spark, model_dir)
         except FileNotFoundError:
