@@ -47,5 +47,19 @@ def test_different_entities_stay_different(spark):
     assert len(set(found)) == len(texts) and not set(found) & set(texts)
 
 
+def test_short_names_find_free_surrogates(spark):
+    """All names of two letters: none is free before surrogates get longer."""
+    names = ["Mr. Yu", "Ms. Xu"] + [f"Mr. {a}{b}" for a in "BCDFGHJKLMNPQRSTVWXYZ" for b in "aeiou"]
+    found = {names[i]: r.text for i, r in run(spark, names).items()}
+    assert all(re.fullmatch(r"M[rs]\. [A-Z][a-z]+", t) for t in found.values())
+    bare = {name[4:]: text[4:] for name, text in found.items()}
+    assert len(set(bare.values())) == len(bare) == 105 and not set(bare.values()) & set(bare)
+
+
+def test_every_letter_has_others(spark):
+    texts = ["Frau Yyßy", "Mr. Qjxÿ", "Господин Йъщь", "石@例え.example.com", "Mr. Ѹѡѯ"]
+    assert not set(texts) & {r.text for r in run(spark, texts).values()}
+
+
 def test_empty_table(spark):
     assert run(spark, []) == {}

@@ -11,7 +11,9 @@ distinct entity gets a surrogate drawn by a keyed hash:
 - an entity gets the same surrogate wherever it occurs, also if it is spaced,
   punctuated or capitalised differently;
 - a surrogate that another entity got, or that is itself an entity of the
-  corpus, is drawn again, so different entities stay different.
+  corpus, is drawn again, so different entities stay different. Where short
+  entities leave no free surrogate, the last letter of a name changes too, and
+  then surrogates become longer than what they replace.
 """
 
 from __future__ import annotations
@@ -43,14 +45,31 @@ ANY = "|".join(PATTERNS.values())
 #: Letters that stand for each other, by script.
 _LETTERS = [
     "aeiou",
-    "bcdfghklmnprstvwz",
-    "áéíóúàèùâêîôûäöü",
-    "аеиоуыэюя",
-    "бвгджзклмнпрстфхцчш",
-    "αεηιουω",
+    "bcdfghjklmnpqrstvwxyz",
+    "áéíóúàèùâêîôûäöüãåëìïòõøýæœ",
+    "çñšžčćłńśźżřťďňğşđ",
+    "аеиоуыэюяёіїє",
+    "бвгджзклмнпрстфхцчшйщ",
+    "αεηιουωάέήίόύώ",
     "βγδζθκλμνξπρστφχψ",
-    "王李张刘陈杨赵黄周吴徐孙",
 ]
+#: What stands for any other letter or number of a script.
+_OTHERS = {
+    r"\p{N}": "0123456789",
+    r"\p{IsHan}": "王李张刘陈杨赵黄周吴徐孙",
+    r"\p{IsHiragana}": "あいうえおかきくけこさしすせそたちつてとなにのはひふほまみむめもやゆよらりるれろわ",
+    r"\p{IsKatakana}": "アイウエオカキクケコサシスセソタチツテトナニノハヒフホマミムメモヤユヨラリルレロワ",
+    r"\p{IsHangul}": "김이박최정강조윤장임한오서신권황안송류홍",
+    r"\p{IsArabic}": "ابتجحخدرزسشصضطعغفقكلمنهوي",
+    r"\p{IsHebrew}": "אבגדהוזחטיכלמנסעפצקרשת",
+    r"\p{IsThai}": "กขคงจฉชซญดตถทธนบปผพฟมยรลวสหอ",
+    r"\p{IsDevanagari}": "कखगघचछजझटठडढतथदधनपफबभमयरलवशषसह",
+    r"\p{IsCyrillic}": "бвгджзклмнпрстфхцчшйщ",
+    r"\p{IsGreek}": "βγδζθκλμνξπρστφχψ",
+    r"\p{L}": "bcdfghjklmnpqrstvwxyz",
+}
+#: Draws in which a name keeps its last letter, and in which lengths stay.
+_SAME_ENDING, _SAME_LENGTH = 3, 6
 _SPACED = ("phone", "card", "ssn", "iban", "secret")
 
 
@@ -73,18 +92,25 @@ def _other(char: Column, draw: Column, hexadecimal: Column) -> Column:
     )
     for letters in _LETTERS:
         out = out.when(F.instr(F.lit(letters), char) > 0, pick(letters))
+    for script, letters in _OTHERS.items():
+        out = out.when(char.rlike(script), pick(letters))
     return out.otherwise(char)
 
 
 def _draw(key: str, kind: Column, core: Column, turn: int) -> Column:
     """Surrogate of a core: character by character from a keyed hash. Country
-    codes, key prefixes and the last letter of a name stay."""
+    codes, key prefixes and the last letter of a name stay. Later turns give up
+    that letter, and then add a character each, so that some surrogate is free."""
+    more = max(0, turn + 1 - _SAME_LENGTH)
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, core, F.lit(str(turn))).cast("binary"), 512)
     byte = lambda i: F.conv(F.substr(digest, (i % 63 * 2 + 1).cast("int"), F.lit(2)), 16, 10).cast("int")
+    ending = (kind == "name") & F.lit(turn < _SAME_ENDING)
+    model = lambda text: F.regexp_extract(F.concat(F.lit("n"), text), r"([\p{L}\p{N}])[^\p{L}\p{N}]*$", 1)
+    longer = lambda text: F.concat(text, F.repeat(model(text), more)) if more else text
     replaced = lambda text, skip: F.array_join(
         F.transform(
-            F.split(text, ""),
-            lambda c, i: F.when((i < skip) | ((kind == "name") & (i == F.length(text) - 1)), c).otherwise(
+            F.split(longer(text), ""),
+            lambda c, i: F.when((i < skip) | (ending & (i == F.length(text) - 1)), c).otherwise(
                 _other(c, byte(i), (kind == "secret") & core.rlike("^[0-9a-f]+$"))
             ),
         ),
@@ -94,25 +120,31 @@ def _draw(key: str, kind: Column, core: Column, turn: int) -> Column:
     email = F.concat(
         replaced(F.substring_index(core, "@", 1), F.lit(0)), F.lit("@"), replaced(host, F.lit(0)), F.lit(".example.com")
     )
-    ip = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: byte(i)), ".")
+    part = lambda i: (byte(i) * 256 + byte(i + 4)) % 1000 if more else byte(i)
+    ip = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), part), ".")
     skip = F.when(kind == "iban", 2).when((kind == "phone") & (F.length(core) > 10), F.length(core) - 10).otherwise(0)
     return F.when(kind == "email", email).when(kind == "ip", ip).otherwise(replaced(core, skip))
 
 
 def _as_written(kind: Column, entity: Column, core: Column) -> Column:
-    """The surrogate ``core`` with the punctuation and case of ``entity``."""
+    """The surrogate ``core`` with the punctuation and case of ``entity``; what
+    it is longer by comes last."""
     title = F.when(kind == "name", F.regexp_extract(entity, "^" + _ADDRESS, 0)).otherwise("")
     body = F.substr(entity, F.length(title) + 1)
     place = lambda i: F.when(
         kind.isin(*_SPACED), F.length(F.regexp_replace(F.substr(body, F.lit(1), i + 1), r"[^\p{L}\p{N}]", ""))
     ).otherwise(i + 1)
+    capitals = (body == F.upper(body)) & (body != F.lower(body))
+    rest = F.substr(core, place(F.length(body) - 1) + 1)
     chars = F.transform(
         F.split(body, ""),
         lambda c, i: F.when(~c.rlike(r"[\p{L}\p{N}]"), c)
         .when(c != F.lower(c), F.upper(F.substr(core, place(i), F.lit(1))))
         .otherwise(F.substr(core, place(i), F.lit(1))),
     )
-    return F.when(kind.isin("email", "ip"), core).otherwise(F.concat(title, F.array_join(chars, "")))
+    return F.when(kind.isin("email", "ip"), core).otherwise(
+        F.concat(title, F.array_join(chars, ""), F.when(capitals, F.upper(rest)).otherwise(rest))
+    )
 
 
 def surrogates(entities: DataFrame, key: str = KEY) -> DataFrame:
