@@ -56,6 +56,13 @@ def test_short_names_find_free_surrogates(spark):
     assert len(set(bare.values())) == len(bare) == 105 and not set(bare.values()) & set(bare)
 
 
+def test_keys_in_capitals(spark):
+    key = "00AA11BB22CC33DD44EE55FF6677889900AABBCC"
+    upper, lower, mixed = (r.text for _, r in sorted(run(spark, [f'TOKEN = "{key}"', key.lower(), key[:20] + key[20:].lower()]).items()))
+    assert re.fullmatch(r'TOKEN = "[0-9A-F]{40}"', upper) and key not in upper
+    assert lower == upper[9:-1].lower() == mixed.lower()
+
+
 def test_every_letter_has_others(spark):
     texts = ["Frau Yyßy", "Mr. Qjxÿ", "Господин Йъщь", "石@例え.example.com", "Mr. Ѹѡѯ"]
     assert not set(texts) & {r.text for r in run(spark, texts).values()}

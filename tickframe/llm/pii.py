@@ -32,7 +32,7 @@ _ADDRESS = r"(?:Mr|Mrs|Ms|Miss|Herrn?|Frau|Monsieur|Madame|Mme|Mlle|Señora?|Srt
 #: Kind and pattern of each entity, the more specific ones first.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
-    "secret": r"(?<!\w)(?:[0-9a-f]{32,}+|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z]{20,}+)(?!\w)",
+    "secret": r"(?<!\w)(?:[0-9a-fA-F]{32,}+|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z]{20,}+)(?!\w)",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
@@ -139,7 +139,7 @@ def _as_written(kind: Column, entity: Column, core: Column) -> Column:
     chars = F.transform(
         F.split(body, ""),
         lambda c, i: F.when(~c.rlike(r"[\p{L}\p{N}]"), c)
-        .when(c != F.lower(c), F.upper(F.substr(core, place(i), F.lit(1))))
+        .when(capitals | (c != F.lower(c)), F.upper(F.substr(core, place(i), F.lit(1))))
         .otherwise(F.substr(core, place(i), F.lit(1))),
     )
     return F.when(kind.isin("email", "ip"), core).otherwise(
