@@ -63,6 +63,17 @@ def test_keys_in_capitals(spark):
     assert lower == upper[9:-1].lower() == mixed.lower()
 
 
+def test_neighbouring_and_international_numbers(spark):
+    cards = ["4111 1111 1111 1111", "5500 0000 0000 0004", "3400 000000 00009", "4111111111111111", "6200000000000000003"]
+    phones = ["+14155552671", "+44 20 7946 0958", "0171 2345678", "020 7946 0958", "+33 6 12 34 56 78", "+49 (0)30 123456"]
+    texts = [" ".join(cards), "4111 1111 1111 1111 2027", "; ".join(phones), "0171 2345678 4111 1111 1111 1111", "on 06.12.24 or 06/2024"]
+    found = run(spark, texts)
+    kinds = {i: [e.kind for e in r.entities] for i, r in found.items()}
+    assert kinds == {0: ["card"] * 5, 1: ["card"], 2: ["phone"] * 6, 3: ["phone", "card"], 4: []}
+    assert all(re.sub(r"\d", "0", found[i].text) == re.sub(r"\d", "0", t) for i, t in enumerate(texts))
+    assert found[1].text.endswith(" 2027") and not any(n in found[i].text for n in cards + phones for i in range(4))
+
+
 def test_every_letter_has_others(spark):
     texts = ["Frau Yyßy", "Mr. Qjxÿ", "Господин Йъщь", "石@例え.example.com", "Mr. Ѹѡѯ"]
     assert not set(texts) & {r.text for r in run(spark, texts).values()}

@@ -29,16 +29,45 @@ KEY = "surrogate-key-1"
 
 _ADDRESS = r"(?:Mr|Mrs|Ms|Miss|Herrn?|Frau|Monsieur|Madame|Mme|Mlle|Señora?|Srta|Sra|Don|Doña|Господин|Госпожа|Κύριος|Κυρία)\.? "
 
-#: Kind and pattern of each entity, the more specific ones first.
+#: Card numbers: unbroken, or in the groups that issuers print. Fixed groups end
+#: where the next number begins.
+_CARD = "|".join(
+    [
+        r"\d{13,19}",
+        r"\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3}(?![ -]?\d))?",
+        r"\d{4}[ -]\d{6}[ -]\d{4,5}",
+        r"\d{4}[ -]\d{5}[ -]\d{6}",
+        r"\d{4}[ -]\d{4}[ -]\d{5}",
+        r"\d{6}[ -]\d{13}",
+        r"\d{8}[ -]\d{8}",
+    ]
+)
+#: Phone numbers: ten digits in groups, international ones, and national ones
+#: that begin with 0.
+_PHONE = "|".join(
+    [
+        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+        r"\+\d{8,15}",
+        r"\+\d{1,3}[ .-]?(?:\(0\) ?)?\(?\d{1,5}\)?[ ./-]"
+        r"(?:\d{3,5}[ .-]\d{3,4}|\d{3}(?:[ .-]\d{2}){2}|\d{2}(?:[ .-]\d{2}){1,3}|\d{4,8})",
+        r"\(?0[1-9]\d{1,3}\)?[ /-]\d{5,8}",
+        r"\(?0[1-9]\d{0,3}\)? \d{3,4} \d{3,4}",
+        r"0[1-9](?:[ .-]\d{2}){4}",
+        r"0[1-9]\d{8,9}",
+    ]
+)
+
+#: Kind and pattern of each entity, the more specific ones first. Those of
+#: numbers look at one character before anything else, which saves most of the time.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "secret": r"(?<!\w)(?:[0-9a-fA-F]{32,}+|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z]{20,}+)(?!\w)",
-    "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)",
-    "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
-    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}+(?![\w-])",
-    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-    "name": r"(?<!\p{L})" + _ADDRESS + r"\p{Lu}[\p{L}'’-]++(?: \p{Lu}[\p{L}'’-]++)?",
+    "ip": r"(?=\d)(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)",
+    "ssn": r"(?=\d)(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
+    "card": rf"(?=\d)(?<![\w-])(?:{_CARD})(?![\w-])",
+    "phone": rf"(?=[\d+(])(?<![\w+])(?:{_PHONE})(?!\w)",
+    "iban": r"(?=[A-Z])(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "name": r"(?=\p{Lu})(?<!\p{L})" + _ADDRESS + r"\p{Lu}[\p{L}'’-]++(?: \p{Lu}[\p{L}'’-]++)?",
 }
 ANY = "|".join(PATTERNS.values())
 
