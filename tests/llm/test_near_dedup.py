@@ -54,6 +54,15 @@ def test_blocks_of_a_large_group_lose_no_link(spark, monkeypatch):
     test_groups_equal_a_comparison_of_all_pairs(spark, 2)
 
 
+def test_one_row_of_each_group_stays(spark):
+    same, other = "one two three four five six seven", "a text of its own that nothing else resembles"
+    rows = [(7, same), (3, same), (None, same), (None, other), (5, "x y z"), (5, "x y z"), (5, "u v w"), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(r) for r in n.keep_one_of_each_group(spark, docs, "").collect()]
+    wanted = [(3, same), (None, other), (5, "x y z"), (5, "u v w"), (None, None), (None, "")]
+    assert sorted(found, key=str) == sorted(wanted, key=str)
+
+
 def test_empty_table(spark):
     assert n.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

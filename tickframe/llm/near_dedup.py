@@ -248,7 +248,11 @@ def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, by shingles of
-    five words."""
-    found = near_duplicate_groups(docs, words=5)
-    return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """``docs`` with one row of each near-duplicate group, by shingles of five
+    words: the one with the smallest ``doc_id``. Rows count one by one, also if
+    their ``doc_id`` is null or repeats."""
+    keyed = store(docs.withColumn("row_key", F.monotonically_increasing_id()))  # stored, so that keys stay
+    groups = near_duplicate_groups(keyed, id_col="row_key", words=5).select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("row_key")
+    kept = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(first)
+    return keyed.join(kept, "row_key", "left_semi").drop("row_key")
