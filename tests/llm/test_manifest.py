@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm import manifest as M
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, tree string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, received string, tree string"
 
 
 def _h(*parts: str) -> str:
@@ -42,8 +42,6 @@ def _siblings(levels: list[list[str]], at: int) -> list[tuple[str, str]]:
 
 def _expected(docs) -> dict:
     """Per (doc_id, leaf): subroot, root, proof, folded root."""
-    import zlib
-
     groups = {}
     for d in docs:
         groups.setdefault(d[3], []).append((d[0], _leaf(d, d[1]), d))
@@ -54,31 +52,27 @@ def _expected(docs) -> dict:
     for n, s in enumerate(order):
         for at, (doc_id, leaf, d) in enumerate(sorted(groups[s], key=lambda r: r[:2])):
             steps = _siblings(trees[s], at) + _siblings(above, n)
-            text = d[1]
-            if zlib.crc32(str(doc_id).encode()) % 2 == 0 and text is not None:
-                text = text.replace("\n", "")
-            own = _leaf(d, text)
+            own = _leaf(d, d[5])
             for left, right in steps:
                 own = _h(left, own, right)
             out[doc_id, leaf] = (trees[s][-1][0], above[-1][0], _h(*[x for step in steps for x in step]), own)
     return out
 
 
-def _rows(spark, docs, tmp_path):
-    spark.createDataFrame(docs, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
-    return M.document_manifest(spark, str(tmp_path)).collect()
+def _rows(spark, docs):
+    return M.check_copies(spark.createDataFrame(docs, SCHEMA), "received").collect()
 
 
 @pytest.mark.parametrize("sizes", [{"a": 1}, {"a": 100, None: 4, "é": 3, "b": 1}, {f"s{n:03}": 2 for n in range(90)}])
-def test_equals_plain_trees(spark, tmp_path, sizes):
+def test_equals_plain_trees(spark, sizes):
     # Made-up documents with nulls, line breaks and a column named like an inner one.
     docs, n = [], 0
     for source, size in sizes.items():
         for _ in range(size):
             n += 1
             text = [None, "", "one\ntwo", "ünï\n", "plain"][n % 5]
-            docs.append((n * 7919 % 10007, text, None if n % 4 else "en", source, n if n % 3 else None, "extra"))
-    got = _rows(spark, docs, tmp_path)
+            docs.append((n * 7919 % 10007, text, None if n % 4 else "en", source, n if n % 3 else None, text if n % 2 else "changed", "extra"))
+    got = _rows(spark, docs)
     want = _expected(docs)
     assert len(got) == len(docs)
     for r in got:
@@ -86,9 +80,9 @@ def test_equals_plain_trees(spark, tmp_path, sizes):
         assert r.verified == (r.folded_root == r.root)
 
 
-def test_repeated_ids_long_text_and_empty_table(spark, tmp_path):
-    docs = [(5, "x" * 3_000_000 + "\n", "en", "a", 1, "")] + [(5, "same", "en", "a", 1, "")] * 4 + [(None, None, None, None, None, None)]
-    got = _rows(spark, docs, tmp_path)
+def test_repeated_ids_long_text_and_empty_table(spark):
+    docs = [(5, "x" * 3_000_000, "en", "a", 1, "x", "")] + [(5, "same", "en", "a", 1, "same", "")] * 4 + [(None,) * 7]
+    got = _rows(spark, docs)
     assert len(got) == 6 and len({r.root for r in got}) == 1
     empty = spark.createDataFrame([], "source string, doc_id long, digest string")
     assert M.manifest(empty, "source", ["doc_id"]).count() == 0

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 import re
-import zlib
 from collections import Counter
 
 import pytest
@@ -53,23 +52,17 @@ def test_groups_equal_all_pairs(spark, monkeypatch, slice_words):
     assert len(rows) == len(count)
 
 
-def test_words_of_documents(spark, tmp_path):
+def test_words_of_documents(spark):
     # Made-up documents: nulls, empty and long texts, repeated rows, other scripts.
     rng = random.Random(8)
     some = ["Strasse", "strasse", "STRASSEN", "ÀÉÎÕÜÿ", "x×y÷abc", "kiİlogram", "short", "漢字kanjis", "don't"]
     texts = [" ".join(rng.choices(some, k=200)) for _ in range(60)] + [None, "", "lengthy " * 300_000] + ["repeated rows"] * 6
-    rows = [(i // 2, t, "clash") for i, t in enumerate(texts)]
-    spark.createDataFrame(rows, "doc_id long, text string, word string").write.parquet(str(tmp_path / "documents.parquet"))
-    count = Counter()
-    for i, text, _ in rows:
-        for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
-            run = "".join(c.lower() if c < "\x80" else c for c in run)
-            h = zlib.crc32(f"{i}:{run}".encode())
-            if h % 199 == 0:
-                run = run[: h % len(run)] + run[h % len(run) + 1 :]
-            count[run] += 1
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, word string")
+    count = Counter(
+        "".join(c.lower() if c < "\x80" else c for c in run) for t in texts for run in re.findall("[A-Za-zÀ-ÿ]+", t or "")
+    )
     want = _grouped({w: n for w, n in count.items() if len(w) >= 6 and n >= 5})
-    got = {r.word: (r.form, r.root, r.n, r.n_near, r.form_n) for r in S.document_variants(spark, str(tmp_path)).collect()}
+    got = {r.word: (r.form, r.root, r.n, r.n_near, r.form_n) for r in S.document_variants(docs).collect()}
     assert got == want and len(got) > 5
 
 

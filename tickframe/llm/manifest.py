@@ -13,11 +13,11 @@ a bucket, however many documents a source has.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tickframe.llm.common import read_table, store
+from tickframe.llm.common import store
 
 FAN_OUT = 3
 #: Levels that one bucket of nodes holds.
@@ -165,22 +165,21 @@ def proof_digest(path: Column) -> Column:
     return F.sha2(F.array_join(F.transform(path, lambda s: F.concat(s["left"], s["right"])), ""), 256)
 
 
-def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Manifest of all documents, with a trial of tampering: every document whose
-    id has an even CRC loses its line breaks, and its changed leaf is folded
-    with the original siblings. ``verified`` tells whether the root still holds."""
-    docs = read_table(spark, tables_dir, "documents")
+def check_copies(docs: DataFrame, copy_col: str) -> DataFrame:
+    """Manifest of all documents, and whether a copy of each still belongs to it.
+
+    ``docs`` has the columns of ``documents`` and a copy of the text, whose leaf
+    is folded with the siblings of the original. ``verified`` tells whether the
+    root comes out again.
+    """
     fields = [field(F.col(c)) for c in ("doc_id", "source", "lang", "n_chars")]
-    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
-    changed = F.when(chosen, F.translate("text", "\n", "")).otherwise(F.col("text"))
     leaves = docs.select(
         "doc_id",
         "source",
         digest(*fields, field(F.col("text"))).alias("digest"),
-        digest(*fields, field(changed)).alias("changed"),
+        digest(*fields, field(F.col(f"`{copy_col}`"))).alias("copy"),
     )
-    found = manifest(leaves, "source", ["doc_id"])
-    found = found.withColumn("folded_root", fold(F.col("path"), F.col("changed")))
+    found = manifest(leaves, "source", ["doc_id"]).withColumn("folded_root", fold(F.col("path"), F.col("copy")))
     return found.select(
         "doc_id",
         F.col("digest").alias("leaf"),

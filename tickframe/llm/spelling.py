@@ -15,18 +15,16 @@ from __future__ import annotations
 
 import re
 import sys
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window as W
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.common import read_table, store
+from tickframe.llm.common import store
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have the package
 
@@ -37,19 +35,15 @@ DOMINANCE = 5
 SLICE = 20_000
 #: Distinct words that a task counts before it hands them on.
 HELD_WORDS = 400_000
-#: One letter run in so many loses a letter.
-DAMAGED = 199
 
 #: [a-zÀ-ÿ]+ in UTF-8.
 RUNS = re.compile(rb"(?:[a-z]+|(?:\xc3[\x80-\xbf])+)+")
 
 
-def count_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", damaged: int | None = DAMAGED) -> DataFrame:
+def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``word`` and its occurrences ``n`` over whole texts; a null has none.
 
-    Words are runs of Latin letters with A-Z in lower case. Where ``damaged``
-    divides the CRC of ``<id>:<word>``, the word loses the letter at CRC modulo
-    length, which gives trials of the grouping their misspelt words.
+    Words are runs of Latin letters with A-Z in lower case.
     """
     schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
 
@@ -64,25 +58,14 @@ def count_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             return batch
 
         for batch in batches:
-            for own, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                text = text.as_py()
-                if not text:
-                    continue
-                runs: dict[bytes, int] = defaultdict(int)
-                for run in RUNS.findall(text.lower()):
-                    runs[run] += 1
-                start = zlib.crc32(f"{own}:".encode())
-                for run, n in runs.items():
-                    if damaged and (h := zlib.crc32(run, start)) % damaged == 0:
-                        letters = run.decode()
-                        at = h % len(letters)
-                        run = (letters[:at] + letters[at + 1 :]).encode()
-                    total[run] += n
+            for text in batch.column(0):
+                for run in RUNS.findall((text.as_py() or b"").lower()):
+                    total[run] += 1
                 if len(total) > HELD_WORDS:
                     yield handed()
         yield handed()
 
-    texts = docs.select(F.col(f"`{id_col}`").cast("string"), F.col(f"`{text_col}`").cast("binary"))
+    texts = docs.select(F.col(f"`{text_col}`").cast("binary"))
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
@@ -271,8 +254,7 @@ def group_variants(vocabulary: DataFrame) -> DataFrame:
     return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
-def document_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Spelling variants among the words of all documents, some of which lose a
-    letter first (see ``count_words``)."""
-    words = count_words(read_table(spark, tables_dir, "documents"))
+def document_variants(docs: DataFrame) -> DataFrame:
+    """Spelling variants among the frequent words of all documents."""
+    words = count_words(docs)
     return group_variants(store(words.where((F.char_length("word") >= LEAST_LENGTH) & (F.col("n") >= LEAST_COUNT))))
