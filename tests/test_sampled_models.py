@@ -7,7 +7,7 @@ from tickframe.operators import sampled_models as M
 
 FAMILIES = {
     "tree": M.single_tree(), "forest": M.forest(20), "entropy": M.forest(20, 10, "entropy"), "boosted": M.boosted_trees(30),
-    "stumps": M.boosted_stumps(), "neighbours": M.neighbours(), "logistic": M.logistic(), "network": M.network(epochs=40),
+    "stumps": M.boosted_stumps(), "logistic": M.logistic(), "network": M.network(epochs=40),
 }
 
 
@@ -31,12 +31,6 @@ def test_tree_repeats_its_rows():
     assert (tree.predict(tree.fit(x, y, np.random.default_rng(0)), x) == y).all()
 
 
-def test_neighbours_equal_brute_force():
-    (x, y), (q, _) = drawn(400, 6), drawn(300, 7)
-    near = np.argsort(((q[:, None] - x) ** 2).sum(axis=2), axis=1)[:, :5]
-    assert (M.neighbours().predict((x, y), q) == (y[near].mean(axis=1) > 0.5)).all()
-
-
 def test_every_row_is_scored_by_its_group(spark, monkeypatch):
     monkeypatch.setattr(M, "SCORE_ROWS", 40)
     x, y = drawn(300, 8)

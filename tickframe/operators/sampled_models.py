@@ -190,26 +190,6 @@ def boosted_stumps(rounds: int = 50) -> Model:
 # Other families --------------------------------------------------------------
 
 
-def _fit_neighbours(x, y, rng):
-    return x, y
-
-
-def _predict_neighbours(state, x, k):
-    """Majority of the ``k`` nearest fitted rows by Euclidean distance."""
-    known, label = state
-    centre = known.mean(axis=0)
-    known, x, k = known - centre, x - centre, min(k, len(known))
-    out = []
-    for at in range(0, len(x), 256):
-        distance = (known**2).sum(axis=1) - 2 * x[at : at + 256] @ known.T
-        out.append(label[np.argpartition(distance, k - 1, axis=1)[:, :k]].mean(axis=1) > 0.5)
-    return np.concatenate(out)
-
-
-def neighbours(k: int = 5) -> Model:
-    return Model(_fit_neighbours, partial(_predict_neighbours, k=k))
-
-
 def _fit_logistic(x, y, rng, c, steps):
     """Newton steps for the L2-penalised log loss; the intercept is free."""
     x = np.hstack([x, np.ones((len(x), 1))])

@@ -14,13 +14,15 @@ import json
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.config import checkpointer, new_work_path, work_root
+from tickframe.functions.columns import epoch_micros
 from tickframe.operators import classifiers as C
 from tickframe.operators import sampled_models as M
 from tickframe.operators.indicators import FEATURE_COLUMNS
+from tickframe.operators.neighbours import nearest_rows, vote
 from tickframe.plans.experiments import rank_candidates
 from tickframe.plans.features import build_feature_table
 from tickframe.plans.splits import DEFAULT_SEED, apply_scaling, labelled_split, scaling_stats
@@ -95,6 +97,21 @@ def adaboost(spark: SparkSession, tables_dir: str, rounds: int = 50) -> DataFram
     return _validate(spark, tables_dir, M.boosted_stumps(rounds))
 
 
+def _nearest_votes(rows: DataFrame, known: Column, asked: Column, apart: str | None = None) -> DataFrame:
+    """Asked rows with ``prediction``, the vote of their five nearest known rows.
+    Closes and volumes have by far the greatest spread among unscaled features."""
+    rows = rows.withColumns({"place": epoch_micros("ts"), "known": known, "asked": asked})
+    near = nearest_rows(rows, KEYS, FEATURES, ["close", "volume_base"], apart=apart)
+    return rows.join(near.select(*KEYS, "place", vote(F.col("near")).alias("prediction")), [*KEYS, "place"])
+
+
+def knn_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vote of the five nearest training rows, ties by earlier bars, over
+    unscaled features. An instrument without training rows gives no rows."""
+    rows = labelled_split(spark, tables_dir)
+    return _nearest_votes(rows, F.col("split") == "train", F.col("split") == "validation").select(*OUT)
+
+
 # --------------------------------------------------------------------------
 # The tuned forest: fit, save, reload, score
 # --------------------------------------------------------------------------
@@ -258,8 +275,10 @@ def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     written table."""
     train, _ = _prepared(spark, tables_dir)
     scores = _cross_validated(train, {
-        "LR": M.logistic(), "KNN": M.neighbours(), "CART": M.single_tree(), "NN": M.network(),
+        "LR": M.logistic(), "CART": M.single_tree(), "NN": M.network(),
         "AB": M.boosted_stumps(), "GBM": M.boosted_trees(), "RF": M.forest()})
+    near = _nearest_votes(train, F.lit(True), F.lit(True), apart="fold")
+    scores = scores.unionByName(fold_scores(near.withColumns({"model_name": F.lit("KNN"), "cv_fold": F.col("fold")})))
     fit, held = cv_frames(train)
     for name, learn in (("NB", C.gaussian_nb), ("LDA", C.linear_discriminant)):
         found = learn(fit, held, CV_KEYS, FEATURES).withColumn("model_name", F.lit(name))
