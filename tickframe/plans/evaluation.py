@@ -17,6 +17,7 @@ from tickframe.operators.indicators import compute_indicators
 from tickframe.operators.positions import position_bars
 from tickframe.plans.common import indicator_table
 from tickframe.sources.catalog import read_table
+from tickframe.sources.published import publish, table_home
 
 PRED_KEY = ["run_id", "series_id", "ts"]
 
@@ -46,19 +47,24 @@ def scored_rows(spark: SparkSession, tables_dir: str, require_prediction: bool =
     return preds.join(labels, ["series_id", "ts"], "inner")
 
 
-def evaluate_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy, error and per-class precision/recall per run."""
     return ev.summary_metrics(scored_rows(spark, tables_dir), ["run_id"])
 
 
+def evaluate_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the metrics table, one row per run; return it as stored."""
+    return publish(run_metrics(spark, tables_dir), table_home(spark, tables_dir, "run_metrics"), "run_id", [])
+
+
 def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of correct predictions per run."""
-    return evaluate_predictions(spark, tables_dir).select("run_id", "accuracy")
+    return run_metrics(spark, tables_dir).select("run_id", "accuracy")
 
 
 def mean_squared_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean squared error of predictions per run."""
-    return evaluate_predictions(spark, tables_dir).select("run_id", "mse")
+    return run_metrics(spark, tables_dir).select("run_id", "mse")
 
 
 def accuracy_by_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,11 +84,6 @@ def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.classification_report(confusion_matrix(spark, tables_dir), ["run_id"])
 
 
-def write_metrics(spark: SparkSession, tables_dir: str, path: str) -> None:
-    """Write the per-run metrics table."""
-    evaluate_predictions(spark, tables_dir).write.mode("overwrite").parquet(path)
-
-
 def backtest_predictions(scored: DataFrame) -> DataFrame:
     """Backtest of scored rows per (run_id, series_id) in time order.
 
@@ -121,8 +122,10 @@ def _backtest(spark, tables_dir) -> DataFrame:
 
 
 def prediction_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Label- and prediction-following returns on scored bars, per run and instrument."""
-    return _backtest(spark, tables_dir).drop("prev_signal_pred")
+    """Write the label- and prediction-following returns on scored bars, by run;
+    return the table as stored."""
+    table = _backtest(spark, tables_dir).drop("prev_signal_pred")
+    return publish(table, table_home(spark, tables_dir, "prediction_backtest"), "run_id", ["series_id", "ts"])
 
 
 def strategy_summary_per_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,15 +145,3 @@ def cumulative_return_histogram(spark: SparkSession, tables_dir: str, bins: int
     bt = _backtest(spark, tables_dir)
     long = profiling.long_values(bt, [], ["cum_actual", "cum_strategy"])
     return profiling.histograms(long, [], bins)
-
-
-def write_prediction_backtest(spark: SparkSession, tables_dir: str, path: str) -> None:
-    """Write the prediction backtest table partitioned by run."""
-    (
-        prediction_backtest(spark, tables_dir)
-        .repartitionByRange("run_id", "series_id", "ts")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(path)
-    )

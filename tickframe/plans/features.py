@@ -15,6 +15,7 @@ from tickframe.operators import profiling
 from tickframe.operators.indicators import FEATURE_COLUMNS, VALUE_COLUMNS, compute_indicators
 from tickframe.plans.common import KEY, positioned_bars
 from tickframe.sources.catalog import read_table
+from tickframe.sources.published import publish, table_home
 
 FEATURE_GROUPS = {"label", "ma", "ema", "roc", "mom", "rsi", "stoch_d"}
 
@@ -24,11 +25,17 @@ def features_from_positioned(positioned: DataFrame) -> DataFrame:
     return df.select(*KEY, *VALUE_COLUMNS).na.drop("any")
 
 
-def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label plus 21 features per clean bar, complete rows only."""
     return features_from_positioned(positioned_bars(spark, tables_dir))
 
 
+def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the feature table by instrument; return it as stored. A repeated
+    (series_id, ts) fails the job before any window runs."""
+    return publish(feature_rows(spark, tables_dir), table_home(spark, tables_dir, "features"), "series_id", ["ts"])
+
+
 def stored_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature table computed once and cut from its lineage.
 
@@ -36,22 +43,7 @@ def stored_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     per-fold fits) start from this reliable checkpoint, so the indicator
     windows run once per job instead of once per consumer.
     """
-    return checkpointer(spark)(build_feature_table(spark, tables_dir))
-
-
-def write_feature_table(spark: SparkSession, tables_dir: str, path: str) -> None:
-    """Write the feature table partitioned by instrument (idempotent rewrite).
-
-    Key uniqueness is asserted inside the plan before any window runs.
-    """
-    (
-        build_feature_table(spark, tables_dir)
-        .repartitionByRange("series_id", "ts")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("series_id")
-        .parquet(path)
-    )
+    return checkpointer(spark)(feature_rows(spark, tables_dir))
 
 
 def latest_rows(df: DataFrame, n: int) -> DataFrame:
@@ -66,30 +58,30 @@ def latest_rows(df: DataFrame, n: int) -> DataFrame:
 
 def latest_indicator_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each instrument's most recent complete feature row."""
-    return latest_rows(build_feature_table(spark, tables_dir), 1)
+    return latest_rows(feature_rows(spark, tables_dir), 1)
 
 
 def modelling_subset(spark: SparkSession, tables_dir: str, n: int = 10_000) -> DataFrame:
     """The most recent n feature rows of each instrument."""
-    return latest_rows(build_feature_table(spark, tables_dir), n)
+    return latest_rows(feature_rows(spark, tables_dir), n)
 
 
 def describe_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary statistics per instrument and feature-table column (exact quartiles)."""
-    return profiling.describe(build_feature_table(spark, tables_dir), ["series_id"], VALUE_COLUMNS)
+    return profiling.describe(feature_rows(spark, tables_dir), ["series_id"], VALUE_COLUMNS)
 
 
 def approx_describe(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """As describe_columns, with bounded-memory approximate quartiles."""
     return profiling.describe(
-        build_feature_table(spark, tables_dir), ["series_id"], VALUE_COLUMNS, accuracy
+        feature_rows(spark, tables_dir), ["series_id"], VALUE_COLUMNS, accuracy
     )
 
 
 def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows per instrument and label."""
     return (
-        build_feature_table(spark, tables_dir)
+        feature_rows(spark, tables_dir)
         .groupBy("series_id", "signal")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
@@ -97,26 +89,26 @@ def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sorted distinct label values of the feature table."""
-    return build_feature_table(spark, tables_dir).select("signal").distinct().orderBy("signal")
+    return feature_rows(spark, tables_dir).select("signal").distinct().orderBy("signal")
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of every pair of feature-table columns per instrument."""
     return profiling.correlation_long(
-        build_feature_table(spark, tables_dir), ["series_id"], VALUE_COLUMNS
+        feature_rows(spark, tables_dir), ["series_id"], VALUE_COLUMNS
     )
 
 
 def feature_histograms(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
     """Equal-width histograms per instrument and feature-table column."""
-    long = profiling.long_values(build_feature_table(spark, tables_dir), ["series_id"], VALUE_COLUMNS)
+    long = profiling.long_values(feature_rows(spark, tables_dir), ["series_id"], VALUE_COLUMNS)
     return profiling.histograms(long, ["series_id"], bins)
 
 
 def feature_label_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Absolute correlation of each feature with the label per instrument."""
     c = profiling.correlation_with(
-        build_feature_table(spark, tables_dir), ["series_id"], FEATURE_COLUMNS, "signal"
+        feature_rows(spark, tables_dir), ["series_id"], FEATURE_COLUMNS, "signal"
     )
     return c.select("series_id", "feature", F.abs("corr").alias("abs_corr"))
 
@@ -132,7 +124,7 @@ BASELINE_RULES = [
 
 def rule_baseline_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy of the fixed rules at recovering the label, per instrument."""
-    ft = build_feature_table(spark, tables_dir)
+    ft = feature_rows(spark, tables_dir)
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for name, feature, threshold in BASELINE_RULES:
         pred = F.when(F.col(feature) > threshold, F.lit(1.0)).otherwise(F.lit(0.0))
@@ -144,7 +136,7 @@ def rule_baseline_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def majority_class_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Majority label and its share per instrument (ties go to 0.0)."""
-    g = build_feature_table(spark, tables_dir).groupBy("series_id").agg(
+    g = feature_rows(spark, tables_dir).groupBy("series_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("signal") == 1.0).alias("_buys"),
     )
@@ -185,7 +177,7 @@ def modelling_table_by_venue(spark: SparkSession, tables_dir: str) -> DataFrame:
     The feature rows are first reduced per instrument, so the join with the
     instrument and venue tables touches one row per instrument.
     """
-    per_series = build_feature_table(spark, tables_dir).groupBy("series_id").agg(
+    per_series = feature_rows(spark, tables_dir).groupBy("series_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("signal").alias("_buys")
     )
     inst = read_table(spark, tables_dir, "instruments").select("series_id", "venue_id", "quote_asset")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.plans.common import KEY, indicator_table
+from tickframe.sources.published import publish, table_home
 
 
 def _select(spark, tables_dir, want, cols) -> DataFrame:
@@ -106,7 +107,7 @@ def cumulative_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _select(spark, tables_dir, {"cum_market"}, ["market_return", "cum_market"])
 
 
-def crossover_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backtest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10/60 crossover rule backtested on every clean bar."""
     return _select(
         spark,
@@ -116,6 +117,12 @@ def crossover_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def crossover_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the backtest of the crossover rule by instrument; return it as stored."""
+    path = table_home(spark, tables_dir, "crossover_backtest")
+    return publish(backtest_rows(spark, tables_dir), path, "series_id", ["ts"])
+
+
 def signal_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars where the crossover label flips, with the previous bar's time."""
     df = indicator_table(spark, tables_dir, {"signal_change"})
@@ -123,15 +130,3 @@ def signal_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("previous_signal").isNotNull() & (F.col("signal") != F.col("previous_signal"))
     )
     return flips.select(*KEY, "close", "signal", "previous_ts")
-
-
-def write_backtest(spark: SparkSession, tables_dir: str, path: str) -> None:
-    """Write the crossover backtest table, partitioned by instrument."""
-    (
-        crossover_backtest(spark, tables_dir)
-        .repartitionByRange("series_id", "ts")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("series_id")
-        .parquet(path)
-    )

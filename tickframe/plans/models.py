@@ -24,7 +24,7 @@ from tickframe.operators import sampled_models as M
 from tickframe.operators.indicators import FEATURE_COLUMNS
 from tickframe.operators.neighbours import nearest_rows, vote
 from tickframe.plans.experiments import rank_candidates
-from tickframe.plans.features import build_feature_table
+from tickframe.plans.features import feature_rows
 from tickframe.plans.splits import DEFAULT_SEED, apply_scaling, labelled_split, scaling_stats
 
 KEYS = ["series_id"]
@@ -197,7 +197,7 @@ def score_with_saved_model(spark: SparkSession, tables_dir: str, model_dir: str
         except FileNotFoundError:
             fit_signal_models(spark, tables_dir, model_dir)
     models, manifest = load_models(spark, model_dir)
-    feats = build_feature_table(spark, tables_dir).withColumn("label", F.col("signal"))
+    feats = feature_rows(spark, tables_dir).withColumn("label", F.col("signal"))
     parts = []
     for group, model in models.items():
         rows = feats.where(F.col("series_id") == F.lit(group[0]))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators.indicators import FEATURE_COLUMNS
 from tickframe.operators.ranking import global_rank, hash_bucket, seeded_hash
-from tickframe.plans.features import build_feature_table, stored_feature_table
+from tickframe.plans.features import feature_rows, stored_feature_table
 
 DEFAULT_SEED = 42
 VALIDATION_SHARE = 0.2
@@ -73,7 +73,7 @@ def approx_split(features: DataFrame, seed: int, share: float = VALIDATION_SHARE
 
 def approx_train_split(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Cheaper 80/20 split: one hash comparison per row, no ranking."""
-    return approx_split(build_feature_table(spark, tables_dir), seed).select("series_id", "ts", "split")
+    return approx_split(feature_rows(spark, tables_dir), seed).select("series_id", "ts", "split")
 
 
 def scaling_stats(train: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:

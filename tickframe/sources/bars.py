@@ -20,17 +20,6 @@ VALUE_COLUMNS = ["open", "high", "low", "close", "volume_base", "volume_quote"]
 BAR_COLUMNS = [*KEY, *VALUE_COLUMNS, "source", "ingested_at"]
 DAY_MICROS = 86_400_000_000
 
-# Header names of a single-instrument CSV export and the columns they feed.
-CSV_HEADER_MAP = {
-    "date": "ts",
-    "open": "open",
-    "high": "high",
-    "low": "low",
-    "close": "close",
-    "Volume BTC": "volume_base",
-    "Volume USD": "volume_quote",
-}
-
 _TYPES = {
     "series_id": "string",
     "ts": "timestamp_ntz",
@@ -69,23 +58,6 @@ def read_raw_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalise_bars(read_table(spark, tables_dir, "price_bars"))
 
 
-def read_bar_csv(spark: SparkSession, path: str, series_id: str) -> DataFrame:
-    """Read a one-instrument CSV export by header name.
-
-    Headers are matched by name, never by position, so reordered or extra
-    columns are harmless. The instrument key is supplied by the caller.
-    """
-    raw = spark.read.option("header", True).csv(path)
-    missing = [h for h in CSV_HEADER_MAP if h not in raw.columns]
-    if missing:
-        raise ValueError(f"bar CSV lacks columns {missing}")
-    renamed = raw.select(
-        *[F.col(f"`{h}`").alias(c) for h, c in CSV_HEADER_MAP.items()]
-    ).withColumn("series_id", F.lit(series_id))
-    renamed = renamed.withColumn("ts", F.to_timestamp_ntz(F.col("ts")))
-    return normalise_bars(renamed)
-
-
 def invalid_reason(df: DataFrame | None = None) -> Column:
     """First failing validation rule of a normalised raw row, or null.
 
