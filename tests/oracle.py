@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -41,6 +42,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if type(v) is datetime.date:
+        return datetime.datetime.combine(v, datetime.time())
     if isinstance(v, (pd.Timestamp,)):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):

@@ -24,6 +24,7 @@ Definitions (x = close, n = window or span):
 - ``market_return``: c[t]/c[t-1] - 1 on forward-filled closes;
   ``actual_return`` = market_return x previous row's signal;
   ``cum_market``/``cum_actual``: running sums, null where the return is null.
+- ``trade``: number of the latest trade, counted where the label turns to 1.0.
 
 Zero divisors give null throughout.
 """
@@ -93,6 +94,7 @@ GROUPS = {
     "previous_bar",
     "strategy",
     "cum_strategy",
+    "trade",
 }
 
 
@@ -109,6 +111,8 @@ def _needed(want: set[str], has_signal: bool) -> set[str]:
     if unknown:
         raise ValueError(f"unknown indicator groups {sorted(unknown)}")
     need = set(want)
+    if "trade" in need:
+        need |= {"signal_change", "position"}
     if "signal_change" in need:
         need |= {"label"}
     if "cum_strategy" in need:
@@ -274,6 +278,9 @@ def compute_indicators(
         scans.append(Scan("_cum_actual", F.col("actual_return")))
     if "cum_strategy" in need:
         scans.append(Scan("_cum_strategy", F.col("strategy_return")))
+    if "trade" in need:
+        entry = (F.col("signal") == 1.0) & (F.col("previous_signal") == 0.0)
+        scans.append(Scan("_trades", entry.cast("double")))
     df = add_local_scans(df, scans)
     df = apply_carries(df, scans)
 
@@ -296,6 +303,8 @@ def compute_indicators(
         final["cum_strategy"] = F.when(
             F.col("strategy_return").isNotNull(), F.col("_cum_strategy")
         )
+    if "trade" in need:
+        final["trade"] = F.col("_trades").cast("long")
     if final:
         df = df.withColumns(final)
     if "rsi" in need:

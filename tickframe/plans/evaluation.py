@@ -99,7 +99,7 @@ def backtest_predictions(scored: DataFrame) -> DataFrame:
         F.col("prediction").alias("signal_pred"),
     )
     pos = position_bars(seq)
-    bt = compute_indicators(pos, {"cum_actual", "cum_strategy"})
+    bt = compute_indicators(pos, {"cum_market", "cum_actual", "cum_strategy"})
     parts = F.split(F.col("series_id"), "\u0001", 2)
     return bt.select(
         parts[0].cast("long").alias("run_id"),
@@ -113,24 +113,26 @@ def backtest_predictions(scored: DataFrame) -> DataFrame:
         "strategy_return",
         "cum_actual",
         "cum_strategy",
+        "cum_market",
         "prev_signal_pred",
+        "t",
     )
 
 
-def _backtest(spark, tables_dir) -> DataFrame:
+def scored_backtest(spark, tables_dir) -> DataFrame:
     return backtest_predictions(scored_rows(spark, tables_dir, require_prediction=False))
 
 
 def prediction_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the label- and prediction-following returns on scored bars, by run;
     return the table as stored."""
-    table = _backtest(spark, tables_dir).drop("prev_signal_pred")
+    table = scored_backtest(spark, tables_dir).drop("cum_market", "prev_signal_pred", "t")
     return publish(table, table_home(spark, tables_dir, "prediction_backtest"), "run_id", ["series_id", "ts"])
 
 
 def strategy_summary_per_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summed market, label and prediction returns per run and instrument."""
-    bt = _backtest(spark, tables_dir)
+    bt = scored_backtest(spark, tables_dir)
     return bt.groupBy("run_id", "series_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.coalesce(F.sum("market_return"), F.lit(0.0)).alias("total_market"),
@@ -142,6 +144,6 @@ def strategy_summary_per_series(spark: SparkSession, tables_dir: str) -> DataFra
 
 def cumulative_return_histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
     """Ten-bin histograms of cumulative label and strategy returns, pooled."""
-    bt = _backtest(spark, tables_dir)
+    bt = scored_backtest(spark, tables_dir)
     long = profiling.long_values(bt, [], ["cum_actual", "cum_strategy"])
     return profiling.histograms(long, [], bins)

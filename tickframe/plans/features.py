@@ -14,6 +14,7 @@ from tickframe.config import checkpointer
 from tickframe.operators import profiling
 from tickframe.operators.indicators import FEATURE_COLUMNS, VALUE_COLUMNS, compute_indicators
 from tickframe.plans.common import KEY, positioned_bars
+from tickframe.sources.bars import day_bucket
 from tickframe.sources.catalog import read_table
 from tickframe.sources.published import publish, table_home
 
@@ -61,14 +62,28 @@ def latest_indicator_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame
     return latest_rows(feature_rows(spark, tables_dir), 1)
 
 
+def latest_days(df: DataFrame, n: int) -> DataFrame:
+    """As ``latest_rows``, for a large ``n``: the rows of a series are counted by
+    day from its end, whole days are kept, and only the day in which the n-th row
+    lies is ranked. ``df`` is read twice: pass a stored table."""
+    dated = df.withColumn("_day", day_bucket())
+    later = Window.partitionBy("series_id").orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    days = dated.groupBy("series_id", "_day").agg(F.count("*").alias("_rows"))
+    days = days.withColumn("_left", n - F.coalesce(F.sum("_rows").over(later), F.lit(0))).where("_left > 0")
+    kept = dated.join(days, ["series_id", "_day"])
+    place = F.row_number().over(Window.partitionBy("series_id", "_day").orderBy(F.col("ts").desc()))
+    last = kept.where("_rows > _left").withColumn("_place", place).where("_place <= _left").drop("_place")
+    return kept.where("_rows <= _left").unionByName(last).select(*df.columns)
+
+
 def modelling_subset(spark: SparkSession, tables_dir: str, n: int = 10_000) -> DataFrame:
     """The most recent n feature rows of each instrument."""
-    return latest_rows(feature_rows(spark, tables_dir), n)
+    return latest_days(stored_feature_table(spark, tables_dir), n)
 
 
 def describe_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary statistics per instrument and feature-table column (exact quartiles)."""
-    return profiling.describe(feature_rows(spark, tables_dir), ["series_id"], VALUE_COLUMNS)
+    return profiling.exact_describe(stored_feature_table(spark, tables_dir), ["series_id"], VALUE_COLUMNS)
 
 
 def approx_describe(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:

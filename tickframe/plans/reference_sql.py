@@ -350,6 +350,43 @@ SELECT g.column_name, g.bin::INT AS bin, g.lo + (g.bin - 1) * g.w AS lower,
   CASE WHEN g.bin = 10 THEN g.hi ELSE g.lo + g.bin * g.w END AS upper, coalesce(c.n, 0) AS count
 FROM g LEFT JOIN c USING (column_name, bin)"""
 
+TRADE_LEDGER_SQL = f"""WITH {WINDOWS_CTE},
+numbered AS (
+  SELECT *, sum(CASE WHEN signal = 1 AND previous_signal = 0 THEN 1 ELSE 0 END)
+    OVER (PARTITION BY series_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS trade
+  FROM w4),
+entries AS (SELECT * FROM numbered WHERE signal = 1 AND previous_signal = 0),
+held AS (
+  SELECT series_id, trade, count(*) AS bars_held, sum(actual_return) AS gross,
+    max(ts) FILTER (WHERE signal = 0) AS exit_ts, max(cf) FILTER (WHERE signal = 0) AS exit_close
+  FROM numbered WHERE previous_signal = 1 GROUP BY ALL)
+SELECT e.series_id, e.ts AS entry_ts, h.exit_ts, e.cf AS entry_close, h.exit_close,
+  coalesce(h.bars_held, 0) AS bars_held, coalesce(h.gross, 0) AS gross_return,
+  v.taker_fee_bps / 10000 * CASE WHEN h.exit_ts IS NULL THEN 1 ELSE 2 END AS fees,
+  coalesce(h.gross, 0) - v.taker_fee_bps / 10000 * CASE WHEN h.exit_ts IS NULL THEN 1 ELSE 2 END AS net_return
+FROM entries e LEFT JOIN held h USING (series_id, trade)
+LEFT JOIN instruments i ON i.series_id = e.series_id LEFT JOIN venues v USING (venue_id)"""
+
+PORTFOLIO_BACKTEST_SQL = f"""WITH {WINDOWS_CTE},
+s AS (SELECT series_id, ts::DATE AS day, sum(market_return) AS m, coalesce(sum(actual_return), 0) AS r
+      FROM w4 WHERE market_return IS NOT NULL GROUP BY ALL),
+d AS (SELECT day, count(*) AS n_series, avg(m) AS market_return, avg(r) AS strategy_return FROM s GROUP BY day),
+c AS (SELECT *, sum(market_return) OVER (ORDER BY day) AS cum_market, sum(strategy_return) OVER (ORDER BY day) AS cum_strategy FROM d)
+SELECT *, greatest(0, max(cum_strategy) OVER (ORDER BY day)) - cum_strategy AS drawdown FROM c"""
+
+STRATEGY_RISK_REPORT_SQL = f"""WITH {BACKTEST_CTE},
+r AS (
+  SELECT run_id, series_id, ts, 'market' AS strategy, market_return AS v FROM bt
+  UNION ALL SELECT run_id, series_id, ts, 'label', actual_return FROM bt
+  UNION ALL SELECT run_id, series_id, ts, 'model', strategy_return FROM bt),
+c AS (SELECT *, sum(v) OVER (PARTITION BY run_id, series_id, strategy ORDER BY ts) AS s FROM r),
+p AS (SELECT *, greatest(0, max(s) OVER (PARTITION BY run_id, series_id, strategy ORDER BY ts)) - s AS fall FROM c)
+SELECT run_id, series_id, strategy, count(v) AS n_returns, avg(v) AS mean_return, stddev_samp(v) AS std_return,
+  CASE WHEN min(v) <> max(v) THEN avg(v) / stddev_samp(v) END AS return_per_risk,
+  count(*) FILTER (WHERE v > 0) / nullif(count(*) FILTER (WHERE v <> 0), 0) AS win_share,
+  coalesce(max(fall), 0) AS max_drawdown
+FROM p GROUP BY run_id, series_id, strategy"""
+
 FOLDS_CTE = """f AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY run_id, model_name, criterion, max_depth, n_trees, fold
@@ -429,4 +466,7 @@ ORACLE_SQL: dict[str, str] = {
     "fold_score_box_stats": FOLD_SCORE_BOX_STATS_SQL,
     "rank_grid_candidates": RANK_GRID_CANDIDATES_SQL,
     "rank_feature_importances": RANK_FEATURE_IMPORTANCES_SQL,
+    "trade_ledger": TRADE_LEDGER_SQL,
+    "portfolio_backtest": PORTFOLIO_BACKTEST_SQL,
+    "strategy_risk_report": STRATEGY_RISK_REPORT_SQL,
 }
