@@ -1,7 +1,7 @@
 """Continuous ingestion of raw bars into the clean bar table.
 
 The raw feed is read with Structured Streaming. Each micro-batch is merged
-into a Parquet clean bar table partitioned by (series_id, day):
+into a Parquet clean bar table partitioned by instrument and day:
 
 1. invalid rows of the batch are written to the quarantine folder of that
    batch id;
@@ -20,21 +20,24 @@ same folders resumes where the last committed batch ended.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tickframe.config import checkpointer
 from tickframe.sources.bars import BAR_COLUMNS, clean_bars, normalise_bars, quarantine_bars
+from tickframe.sources.published import PARTITION, partition_key
 
-PARTITIONS = ["series_id", "_day"]
+PARTITIONS = [PARTITION, "_day"]
 
 
 def clean_table_schema(spark: SparkSession) -> StructType:
-    """Schema of the stored table: bar columns plus the ``_day`` partition."""
+    """Schema of the stored table: bar columns plus the partition columns."""
     empty = normalise_bars(spark.createDataFrame([], "series_id string"))
-    return StructType([*empty.schema.fields, StructField("_day", LongType())])
+    return StructType([*empty.schema.fields, StructField(PARTITION, StringType()), StructField("_day", LongType())])
 
 
 def read_clean_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -49,7 +52,7 @@ def _status(spark: SparkSession, path: str):
     return fs.getFileStatus(hpath) if fs.exists(hpath) else None
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     return _status(spark, path) is not None
 
 
@@ -68,25 +71,28 @@ def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
 
 def merge_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str
-) -> None:
-    """Upsert one micro-batch of raw rows into the clean table (idempotent)."""
+) -> DataFrame:
+    """Upsert one micro-batch of raw rows into the clean table (idempotent);
+    return the new content of the partitions that it touched."""
     raw = normalise_bars(batch)
     quarantine_bars(raw).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-    new = clean_bars(raw, keep_day=True)
-    if _table_exists(spark, table_path):
+    new = clean_bars(raw, keep_day=True).withColumn(PARTITION, partition_key(F.col("series_id")))
+    if table_exists(spark, table_path):
         touched = new.select(*PARTITIONS).distinct()
         old = read_clean_table(spark, table_path).join(touched, PARTITIONS, "left_semi")
-        merged = clean_bars(new.drop("_day").unionByName(old.drop("_day")), keep_day=True)
+        merged = clean_bars(new.drop(*PARTITIONS).unionByName(old.drop(*PARTITIONS)), keep_day=True)
+        merged = merged.withColumn(PARTITION, partition_key(F.col("series_id")))
     else:
         merged = new
     # Cut the lineage so the overwrite does not read the partitions it replaces.
-    merged = checkpointer(spark)(merged.select(*BAR_COLUMNS, "_day"))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(table_path)
-    )
+    merged = checkpointer(spark)(merged.select(*BAR_COLUMNS, *PARTITIONS))
+    replace_partitions(merged, table_path)
+    return merged
+
+
+def replace_partitions(rows: DataFrame, table_path: str) -> None:
+    """Put ``rows`` in the place of the stored partitions that they belong to."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(table_path)
 
 
 def start_ingest(
@@ -97,8 +103,13 @@ def start_ingest(
     checkpoint_path: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    follow: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
-    """Start the ingest stream from a folder (or file pattern) of raw Parquet bars."""
+    """Start the ingest stream from a folder (or file pattern) of raw Parquet bars.
+
+    ``follow`` is called after each batch with the rows of the partitions that
+    it touched and the batch's number; a batch that fails is repeated as a whole.
+    """
     schema = spark.read.parquet(source_path).schema
     folder, name_filter = stream_source(spark, source_path)
     reader = spark.readStream.schema(schema)
@@ -107,10 +118,14 @@ def start_ingest(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(folder)
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        touched = merge_batch(spark, batch, batch_id, table_path, quarantine_path)
+        if follow:
+            follow(touched, batch_id)
+
     writer = (
-        stream.writeStream.foreachBatch(
-            lambda df, bid: merge_batch(spark, df, bid, table_path, quarantine_path)
-        )
+        stream.writeStream.foreachBatch(take)
         .option("checkpointLocation", checkpoint_path)
         .queryName(f"ingest_bars_{abs(hash(table_path))}")
     )
