@@ -1,14 +1,9 @@
-"""Classifiers fitted separately for every group (instrument, or fold).
+"""Classifiers with closed forms, fitted separately for every group (instrument,
+or fold).
 
-Two kinds:
-
-- **Group-wise closed forms** (Gaussian naive Bayes, linear discriminant
-  analysis): one aggregation computes every group's sufficient statistics at
-  once; scoring is a column expression over a join with the small
-  per-group parameter table. No group is ever gathered in one task.
-- **MLlib forests per group**, for models that are saved: each group is fitted
-  by a distributed MLlib job on its slice of a cached table; groups run
-  concurrently from a thread pool.
+One aggregation computes every group's sufficient statistics at once; scoring is a
+column expression over a join with the small per-group parameter table. No group
+is ever gathered in one task.
 
 Training and scoring frames hold the group keys, the feature columns and
 ``label`` (0.0/1.0).
@@ -17,15 +12,9 @@ Training and scoring frames hold the group keys, the feature columns and
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from typing import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -162,90 +151,3 @@ def linear_discriminant(train: DataFrame, score: DataFrame, keys: list[str],
 
 # --------------------------------------------------------------------------
 # MLlib estimators per group
-# --------------------------------------------------------------------------
-
-
-@dataclass(frozen=True)
-class ModelSpec:
-    """How to build the estimator of one group, given its training row count."""
-
-    name: str
-    build: Callable[[int], object]
-    scaled: bool = False
-
-
-def random_forest_spec(num_trees: int = 100, max_depth: int = 30, impurity: str = "gini",
-                       scaled: bool = False) -> ModelSpec:
-    return ModelSpec(
-        "RF",
-        lambda n: RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, impurity=impurity,
-                                         featureSubsetStrategy="sqrt", bootstrap=True, seed=7),
-        scaled,
-    )
-
-
-def _pipeline(spec: ModelSpec, features: list[str], n: int) -> Pipeline:
-    stages = [VectorAssembler(inputCols=features, outputCol="features_raw", handleInvalid="error")]
-    if spec.scaled:
-        stages.append(StandardScaler(inputCol="features_raw", outputCol="features",
-                                     withMean=True, withStd=True))
-    else:
-        stages[0].setOutputCol("features")
-    est = spec.build(n)
-    est.setFeaturesCol("features").setLabelCol("label")
-    stages.append(est)
-    return Pipeline(stages=stages)
-
-
-def _slice(df: DataFrame, keys: list[str], group: tuple) -> DataFrame:
-    cond = F.lit(True)
-    for k, v in zip(keys, group):
-        cond = cond & (F.col(k) == F.lit(v))
-    return df.where(cond)
-
-
-def fit_groups(train: DataFrame, keys: list[str], features: list[str], spec: ModelSpec,
-               groups: list[tuple], parallelism: int = 8) -> dict[tuple, PipelineModel | None]:
-    """Fit one pipeline per group; groups with a single class get ``None``."""
-
-    def fit(group):
-        part = _slice(train, keys, group)
-        stats = part.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("k")).first()
-        if stats["n"] == 0 or stats["k"] < 2:
-            return group, None
-        return group, _pipeline(spec, features, stats["n"]).fit(part)
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return dict(pool.map(fit, groups))
-
-
-def single_class_labels(train: DataFrame, keys: list[str]) -> DataFrame:
-    return train.groupBy(*keys).agg(F.min("label").alias("_only"), F.max("label").alias("_max")).where(
-        F.col("_only") == F.col("_max")
-    ).select(*keys, "_only")
-
-
-def score_groups(models: dict[tuple, PipelineModel | None], score: DataFrame, train: DataFrame,
-                 keys: list[str]) -> DataFrame:
-    """Predictions of each group's model on its rows of ``score``.
-
-    A group whose training rows hold one class predicts that class.
-    """
-    parts = []
-    for group, model in models.items():
-        if model is None:
-            continue
-        rows = _slice(score, keys, group)
-        out = model.transform(rows)
-        parts.append(out.select(*score.columns, F.col("prediction").cast("double").alias("prediction")))
-    single = single_class_labels(train, keys)
-    const = score.join(single, keys, "inner").withColumn("prediction", F.col("_only")).drop("_only")
-    result = const
-    for p in parts:
-        result = result.unionByName(p)
-    return result
-
-
-def group_list(df: DataFrame, keys: list[str]) -> list[tuple]:
-    """Distinct group keys, sorted (one row per group reaches the driver)."""
-    return [tuple(r) for r in df.select(*keys).distinct().orderBy(*keys).collect()]

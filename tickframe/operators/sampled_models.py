@@ -15,7 +15,7 @@ from __future__ import annotations
 import pickle
 import sys
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -62,14 +62,14 @@ def _entropy_purity(w: np.ndarray, s: np.ndarray) -> np.ndarray:
 
 
 def grow_tree(codes, weight, target, depth, rng, tried=None, purity=_variance_purity) -> np.ndarray:
-    """A tree as columns (feature or -1, cut, left child, value), grown level by
+    """A tree as columns (feature or -1, cut, left child, value, gain), grown level by
     level; rows with a code above the cut go to the right child, left + 1.
     Each node tries ``tried`` random features (default: all)."""
     rows = np.flatnonzero(weight)
     w, s = weight[rows], (weight * target)[rows]
     d = codes.shape[1]
     k = min(tried or d, d)
-    tree = [np.array([[-1, 0, 0, s.sum() / w.sum()]])]
+    tree = [np.array([[-1, 0, 0, s.sum() / w.sum(), 0]])]
     level, at, size = np.zeros(1, int), np.zeros(len(rows), int), 1
     for _ in range(depth):
         m = len(level)
@@ -88,12 +88,13 @@ def grow_tree(codes, weight, target, depth, rng, tried=None, purity=_variance_pu
         number = np.cumsum(splits) - 1
         above = np.concatenate(tree)
         above[level[splits], :3] = np.stack([feature, cut, size + 2 * number], axis=1)[splits]
+        above[level[splits], 4] = np.maximum(gain[np.arange(m), best], 0)[splits]
         stay = splits[at]
         rows, w, s, at = rows[stay], w[stay], s[stay], at[stay]
         at = 2 * number[at] + (codes[rows, feature[at]] > cut[at])
         count = 2 * int(splits.sum())
         node_w, node_s = np.bincount(at, w, count), np.bincount(at, s, count)
-        leaves = np.zeros((count, 4))
+        leaves = np.zeros((count, 5))
         leaves[:, 0], leaves[:, 3] = -1, node_s / np.maximum(node_w, 1e-300)
         tree = [above, leaves]
         mixed = (node_s != 0) & (node_s != node_w)
@@ -132,6 +133,27 @@ def forest(trees: int = 100, depth: int = 30, criterion: str = "gini") -> Model:
     return Model(partial(_fit_forest, trees=trees, depth=depth, purity=purity), _vote)
 
 
+def importances(fitted: DataFrame, keys: list[str], features: list[str]) -> DataFrame:
+    """``keys``, ``feature`` and ``importance``: the mean share of the impurity
+    decrease of each fitted forest, in percent; 0 for all without any split."""
+    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fitted.select(*keys).schema)
+
+    def shares(state) -> np.ndarray:
+        total = np.zeros(len(features))
+        for tree in () if isinstance(state, float) else state[1]:
+            gain = np.bincount(tree[:, 0].astype(int) + 1, tree[:, 4], len(features) + 1)[1:]
+            total += gain / max(gain.sum(), 1e-300)
+        return 100 * total / max(total.sum(), 1e-300)
+
+    def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                values = {"feature": features, "importance": shares(pickle.loads(row.state))}
+                yield pd.DataFrame({**{k: getattr(row, k) for k in keys}, **values})
+
+    return fitted.select(*keys, "state").mapInPandas(explain, f"{types}, feature string, importance double")
+
+
 def single_tree(depth: int = 30) -> Model:
     return Model(partial(_fit_forest, trees=1, depth=depth, purity=_variance_purity, bootstrap=False), _vote)
 

@@ -9,23 +9,19 @@ folds of the training rows, and all (instrument, fold, model) fits run as one jo
 
 from __future__ import annotations
 
-import hashlib
-import json
-
-from pyspark.errors import AnalysisException
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tickframe.config import checkpointer, new_work_path, work_root
+from tickframe.config import checkpointer, new_work_path
 from tickframe.functions.columns import epoch_micros
 from tickframe.operators import classifiers as C
 from tickframe.operators import sampled_models as M
 from tickframe.operators.indicators import FEATURE_COLUMNS
 from tickframe.operators.neighbours import nearest_rows, vote
 from tickframe.plans.experiments import rank_candidates
-from tickframe.plans.features import feature_rows
 from tickframe.plans.splits import DEFAULT_SEED, apply_scaling, labelled_split, scaling_stats
+from tickframe.sources.published import publish, published_versions, read_published, table_home
 
 KEYS = ["series_id"]
 CV_KEYS = ["series_id", "cv_fold"]
@@ -33,13 +29,17 @@ FEATURES = FEATURE_COLUMNS
 OUT = ["series_id", "ts", "label", "prediction"]
 
 
-def _prepared(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, scaled: bool = False):
-    rows = labelled_split(spark, tables_dir, seed).select(
-        "series_id", "ts", "label", "split", "fold", "group_size", "n_validation", *FEATURES)
+def _prepared(spark: SparkSession, tables_dir: str, scaled: bool = False) -> tuple[DataFrame, DataFrame]:
+    return prepare(labelled_split(spark, tables_dir), scaled)
+
+
+def prepare(labelled: DataFrame, scaled: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Training and validation rows, stored once for all fits."""
+    rows = labelled.select("series_id", "ts", "label", "split", "fold", "group_size", "n_validation", *FEATURES)
     if scaled:
         stats = scaling_stats(rows.where(F.col("split") == "train"), KEYS, FEATURES)
         rows = apply_scaling(rows, stats, KEYS, FEATURES)
-    rows = rows.persist()
+    rows = checkpointer(rows.sparkSession)(rows)
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "validation")
 
 
@@ -116,125 +116,92 @@ def knn_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The tuned forest: fit, save, reload, score
 # --------------------------------------------------------------------------
 
-
-def signal_forest_spec() -> C.ModelSpec:
-    return C.random_forest_spec(num_trees=80, max_depth=10, impurity="entropy")
+SIGNAL_MODEL = {"signal_forest": M.forest(80, 10, "entropy")}
+LABEL_RULE = "sma_10_gt_sma_60"
+#: Saved models: one row for each instrument, with what it was fitted on.
+SAVED = T.StructType(
+    [
+        T.StructField("series_id", T.StringType()),
+        T.StructField("model_name", T.StringType()),
+        T.StructField("state", T.BinaryType()),
+        T.StructField("features", T.ArrayType(T.StringType())),
+        T.StructField("seed", T.IntegerType()),
+        T.StructField("label_rule", T.StringType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("rows_hash", T.StringType()),
+    ]
+)
 
 
-def default_model_dir(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> str:
-    """Each folder of tables has its own saved models."""
-    tables = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{work_root(spark)}/signal_models/tables={tables}/seed={seed}"
+def fitted_on(train: DataFrame) -> DataFrame:
+    """Count and content hash of each instrument's training rows."""
+    row = F.xxhash64("ts", "label", *FEATURES).cast("decimal(38,0)")
+    return train.groupBy("series_id").agg(F.count("*").alias("n_rows"), F.sum(row).cast("string").alias("rows_hash"))
 
 
-def save_models(models: dict, model_dir: str, seed: int, spark: SparkSession) -> None:
-    """Save each series' pipeline and a manifest with seed, features and series."""
-    saved = []
-    for (series,), model in models.items():
-        if model is None:
-            continue
-        model.write().overwrite().save(f"{model_dir}/models/{_safe(series)}")
-        saved.append(series)
-    manifest = {"seed": seed, "features": FEATURES, "series": sorted(saved),
-                "label_rule": "sma_10_gt_sma_60"}
-    spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1).write.mode(
-        "overwrite").text(f"{model_dir}/manifest")
+def fit_signal_models(train: DataFrame) -> DataFrame:
+    """The tuned forest of every instrument, fitted in one job, as ``SAVED`` rows."""
+    facts = {"features": F.array(*map(F.lit, FEATURES)), "seed": F.lit(DEFAULT_SEED), "label_rule": F.lit(LABEL_RULE)}
+    fitted = M.fit_models(_sample(train), KEYS, FEATURES, SIGNAL_MODEL).withColumns(facts)
+    return checkpointer(train.sparkSession)(fitted.join(fitted_on(train), KEYS).select(*SAVED.names))
 
 
-def _safe(series: str) -> str:
-    return "".join(ch if ch.isalnum() or ch in "-_." else f"%{ord(ch):02X}" for ch in series)
+def save_models(models: DataFrame, path: str) -> DataFrame:
+    return publish(models, path, "series_id", [])
 
 
-def load_manifest(spark: SparkSession, model_dir: str) -> dict:
-    try:
-        text = spark.read.text(f"{model_dir}/manifest").first()
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise FileNotFoundError(f"no saved signal models under {model_dir}") from e
-    if text is None:
-        raise FileNotFoundError(f"empty model manifest under {model_dir}")
-    return json.loads(text[0])
+def load_models(spark: SparkSession, path: str) -> DataFrame:
+    """The models saved last; FileNotFoundError if there are none, and ValueError
+    if they expect other features."""
+    models = read_published(spark, path, SAVED)
+    if models.where(F.col("features") != F.array(*map(F.lit, FEATURES))).limit(1).count():
+        raise ValueError(f"the models under {path} were fitted on other features")
+    return models
 
 
-def load_models(spark: SparkSession, model_dir: str) -> tuple[dict, dict]:
-    manifest = load_manifest(spark, model_dir)
-    models = {}
-    for series in manifest["series"]:
-        path = f"{model_dir}/models/{_safe(series)}"
-        try:
-            models[(series,)] = PipelineModel.load(path)
-        except Exception as e:
-            raise FileNotFoundError(f"saved model for {series!r} is missing at {path}") from e
-    return models, manifest
-
-
-def fit_signal_models(spark: SparkSession, tables_dir: str, model_dir: str, seed: int = DEFAULT_SEED):
-    """Fit the tuned forest per instrument, save it; return (models, train, valid)."""
-    train, valid = _prepared(spark, tables_dir, seed)
-    groups = C.group_list(train, KEYS)
-    models = C.fit_groups(train, KEYS, FEATURES, signal_forest_spec(), groups)
-    save_models(models, model_dir, seed, spark)
-    return models, train, valid
+def score_rows(models: DataFrame, rows: DataFrame) -> DataFrame:
+    known = models.select("series_id", "model_name", "state")
+    return M.score_models(known, rows, KEYS, FEATURES, SIGNAL_MODEL, ["ts", "label"]).select(*OUT)
 
 
 def train_signal_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and save the 80-tree entropy forest per instrument; score validation rows."""
-    models, train, valid = fit_signal_models(spark, tables_dir, default_model_dir(spark, tables_dir))
-    return C.score_groups(models, valid, train, KEYS).select(*OUT)
+    train, valid = _prepared(spark, tables_dir)
+    return score_rows(save_models(fit_signal_models(train), table_home(spark, tables_dir, "signal_models")), valid)
 
 
-def score_with_saved_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+def score_with_saved_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Score every feature row with the saved forest of its instrument.
 
-    Without a manifest in the default folder the forests are fitted and saved
-    first; a manifest that names a missing model fails with FileNotFoundError.
+    Models saved under a given ``path`` are taken as they are. By default they
+    are those of ``train_signal_model``, which are fitted anew if there are none
+    or if the training rows have changed since.
     """
-    if model_dir is None:
-        model_dir = default_model_dir(spark, tables_dir)
-        try:
-            load_manifest(spark, model_dir)
-        except FileNotFoundError:
-            fit_signal_models(spark, tables_dir, model_dir)
-    models, manifest = load_models(spark, model_dir)
-    feats = feature_rows(spark, tables_dir).withColumn("label", F.col("signal"))
-    parts = []
-    for group, model in models.items():
-        rows = feats.where(F.col("series_id") == F.lit(group[0]))
-        parts.append(model.transform(rows).select("series_id", "ts", "label",
-                                                  F.col("prediction").cast("double").alias("prediction")))
-    if not parts:
-        return feats.limit(0).select("series_id", "ts", "label", F.lit(0.0).alias("prediction"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    train, valid = _prepared(spark, tables_dir)
+    if path is None:
+        path = table_home(spark, tables_dir, "signal_models")
+        facts = ["series_id", "n_rows", "rows_hash"]
+        now = fitted_on(train).select(*facts)
+        if not published_versions(spark, path) or now.exceptAll(load_models(spark, path).select(*facts)).limit(1).count():
+            save_models(fit_signal_models(train), path)
+    return score_rows(load_models(spark, path), train.unionByName(valid))
 
 
 def save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions of each fitted forest next to those of its saved-and-loaded copy."""
-    model_dir = new_work_path(spark, "reload_check")
-    models, train, valid = fit_signal_models(spark, tables_dir, model_dir)
-    loaded, _ = load_models(spark, model_dir)
-    fitted = C.score_groups(models, valid, train, KEYS).select(
-        "series_id", "ts", F.col("prediction").alias("prediction_fitted"))
-    reloaded = C.score_groups({g: loaded.get(g) for g in models}, valid, train, KEYS).select(
-        "series_id", "ts", F.col("prediction").alias("prediction_loaded"))
-    return fitted.join(reloaded, ["series_id", "ts"], "inner")
+    train, valid = _prepared(spark, tables_dir)
+    models = fit_signal_models(train)
+    path = new_work_path(spark, "reload_check")
+    save_models(models, path)
+    fitted = score_rows(models, valid).select("series_id", "ts", F.col("prediction").alias("prediction_fitted"))
+    loaded = score_rows(load_models(spark, path), valid).select("series_id", "ts", F.col("prediction").alias("prediction_loaded"))
+    return fitted.join(loaded, ["series_id", "ts"])
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impurity importance (percent) of each feature in each instrument's forest."""
     train, _ = _prepared(spark, tables_dir)
-    groups = C.group_list(train, KEYS)
-    models = C.fit_groups(train, KEYS, FEATURES, signal_forest_spec(), groups)
-    rows = []
-    for (series,), model in models.items():
-        imp = model.stages[-1].featureImportances.toArray() if model is not None else [0.0] * len(FEATURES)
-        total = float(sum(imp))
-        for f, v in zip(FEATURES, imp):
-            rows.append((series, f, float(v) * 100.0 / total if total > 0 else 0.0))
-    return spark.createDataFrame(rows, "series_id string, feature string, importance double")
+    return M.importances(fit_signal_models(train), KEYS, FEATURES)
 
 
 # --------------------------------------------------------------------------
@@ -273,7 +240,10 @@ def cross_validate(spark: SparkSession, tables_dir: str, model: M.Model | None =
 def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold accuracy of the nine classifier families on identical folds, as a
     written table."""
-    train, _ = _prepared(spark, tables_dir)
+    return compare_on(_prepared(spark, tables_dir)[0])
+
+
+def compare_on(train: DataFrame) -> DataFrame:
     scores = _cross_validated(train, {
         "LR": M.logistic(), "CART": M.single_tree(), "NN": M.network(),
         "AB": M.boosted_stumps(), "GBM": M.boosted_trees(), "RF": M.forest()})
@@ -283,7 +253,7 @@ def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, learn in (("NB", C.gaussian_nb), ("LDA", C.linear_discriminant)):
         found = learn(fit, held, CV_KEYS, FEATURES).withColumn("model_name", F.lit(name))
         scores = scores.unionByName(fold_scores(found))
-    return checkpointer(spark)(scores.select("series_id", "model_name", "fold", "n_test", "score"))
+    return checkpointer(train.sparkSession)(scores.select("series_id", "model_name", "fold", "n_test", "score"))
 
 
 GRID = [(crit, depth, trees) for crit in ("gini", "entropy") for depth in (5, 10) for trees in (20, 80)]
@@ -292,7 +262,11 @@ GRID = [(crit, depth, trees) for crit in ("gini", "entropy") for depth in (5, 10
 def tune_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grid search of the forest by ten-fold accuracy; the best candidate of
     each instrument is refitted on its training rows and stored."""
-    train, _ = _prepared(spark, tables_dir, scaled=True)
+    return tune_on(_prepared(spark, tables_dir, scaled=True)[0])
+
+
+def tune_on(train: DataFrame) -> DataFrame:
+    spark = train.sparkSession
     models = {f"{crit},{depth},{trees}": M.forest(trees, depth, crit) for crit, depth, trees in GRID}
     part = F.split("model_name", ",")
     summary = _cross_validated(train, models).groupBy("series_id", "model_name").agg(

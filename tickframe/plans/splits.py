@@ -105,7 +105,11 @@ def standard_scale(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEE
     )
 
 
-def labelled_split(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def label_rows(features: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Feature rows with ``label`` (= signal), ``split`` and, for training rows, ``fold``."""
-    split = assign_split(stored_feature_table(spark, tables_dir), seed)
-    return assign_folds(split).withColumn("label", F.col("signal"))
+    return assign_folds(assign_split(features, seed)).withColumn("label", F.col("signal"))
+
+
+def labelled_split(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``label_rows`` of the feature table."""
+    return label_rows(stored_feature_table(spark, tables_dir), seed)
