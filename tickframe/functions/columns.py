@@ -10,13 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-# A price is compared as a decimal with 16 fractional digits, enough for ticks
-# of 1e-8 and below. Whole and fractional parts are summed apart: prices up to
-# 1e22 and windows of up to 99,999 rows stay within 38 digits, without rounding.
+# A price is compared as a decimal with 16 fractional digits, enough for ticks of
+# 1e-8 and below, and added up in four parts that fit long integers: prices up to
+# 1e22 and windows of up to 99,999 rows stay exact.
 PRICE_DECIMAL = "decimal(38,16)"
-WHOLE_DECIMAL = "decimal(22,0)"
-PART_DECIMAL = "decimal(17,16)"
+SUM_DECIMAL = "decimal(19,0)"
 COUNT_DECIMAL = "decimal(5,0)"
+_BILLION, _HUNDRED_MILLION = 10**9, 10**8
 
 
 def nan_to_null(col: Column | str) -> Column:
@@ -44,25 +44,41 @@ def from_epoch_micros(col: Column | str) -> Column:
     )
 
 
-def exact_mean_greater(price: Column, window_a: WindowSpec, window_b: WindowSpec) -> Column:
-    """True when the mean price over ``window_a`` exceeds that over
-    ``window_b``, compared without rounding.
+def _div(value: Column, size: int) -> Column:
+    return F.call_function("div", value, F.lit(size))
+
+
+def exact_running_sums(price: Column, running: WindowSpec) -> dict[str, Column]:
+    """Columns from which :func:`exact_mean_greater` takes the sums of any window:
+    the count and the four parts of the prices so far."""
+    exact = price.cast(PRICE_DECIMAL)
+    whole = F.floor(exact).cast("decimal(22,0)")
+    rest = ((exact - F.floor(exact)).cast("decimal(17,16)") * _HUNDRED_MILLION**2).cast("long")
+    parts = [_div(whole, _BILLION), (whole % _BILLION).cast("long"), _div(rest, _HUNDRED_MILLION), rest % _HUNDRED_MILLION]
+    sums = {f"_price_part_{i}": F.coalesce(F.sum(p).over(running), F.lit(0)) for i, p in enumerate(parts)}
+    return {"_price_count": F.count(price).over(running), **sums}
+
+
+def exact_mean_greater(short: int, long: int, order: WindowSpec) -> Column:
+    """True when the mean price of the last ``short`` rows exceeds that of the last
+    ``long`` rows, compared without rounding.
 
     The comparison multiplies each sum by the other window's count, so equal
-    prices can never look different. Null when either window has no price.
+    prices can never look different. Null when either window has no price. A
+    window's sum is the difference of two running sums, whatever its length.
     """
-    exact = price.cast(PRICE_DECIMAL)
-    whole = F.floor(exact).cast(WHOLE_DECIMAL)
-    part = (exact - F.floor(exact)).cast(PART_DECIMAL)
-    count_a, count_b = F.count(price).over(window_a), F.count(price).over(window_b)
-
-    def difference(value: Column) -> Column:
-        a = F.sum(value).over(window_a) * count_b.cast(COUNT_DECIMAL)
-        return a - F.sum(value).over(window_b) * count_a.cast(COUNT_DECIMAL)
-
-    # With w whole and p = floor(p) + rest: w + p > 0 without adding across scales.
-    parts = difference(part)
-    units = difference(whole) + F.floor(parts)
-    return F.when(
-        (count_a > 0) & (count_b > 0), (units > 0) | ((units == 0) & (parts > F.floor(parts)))
-    )
+
+    def last(name: str, rows: int) -> Column:
+        return F.col(name) - F.lag(name, rows, 0).over(order)
+
+    count_a, count_b = last("_price_count", short), last("_price_count", long)
+
+    def difference(part: int) -> Column:
+        a = last(f"_price_part_{part}", short).cast(SUM_DECIMAL) * count_b.cast(COUNT_DECIMAL)
+        return a - last(f"_price_part_{part}", long).cast(SUM_DECIMAL) * count_a.cast(COUNT_DECIMAL)
+
+    parts = difference(2) * _HUNDRED_MILLION + difference(3)
+    carried = _div(parts, _HUNDRED_MILLION**2)
+    units = difference(0) * _BILLION + difference(1) + carried
+    left = parts - carried * _HUNDRED_MILLION**2
+    return F.when((count_a > 0) & (count_b > 0), (units > 0) | ((units == 0) & (left > 0)))

@@ -34,7 +34,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.functions.columns import exact_mean_greater
+from tickframe.functions.columns import exact_mean_greater, exact_running_sums
 from tickframe.operators.blocks import (
     DEFAULT_BLOCK_ROWS,
     Scan,
@@ -43,6 +43,7 @@ from tickframe.operators.blocks import (
     block_window,
     choose_block_rows,
     frame,
+    running,
     with_halo_blocks,
 )
 
@@ -185,10 +186,11 @@ def compute_indicators(
     x = F.col("close")
     first: dict[str, Column] = {}
     if "label" in need:
+        df = df.withColumns(exact_running_sums(x, running()))
         fs, fl = frame(label_windows[0]), frame(label_windows[1])
         first["mean_10"] = F.avg(x).over(fs)
         first["mean_60"] = F.avg(x).over(fl)
-        first["signal"] = F.when(exact_mean_greater(x, fs, fl), F.lit(1.0)).otherwise(F.lit(0.0))
+        first["signal"] = F.when(exact_mean_greater(*label_windows, w), F.lit(1.0)).otherwise(F.lit(0.0))
     if "ma" in need:
         for n in spans:
             f = frame(n)
