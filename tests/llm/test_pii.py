@@ -79,5 +79,37 @@ def test_every_letter_has_others(spark):
     assert not set(texts) & {r.text for r in run(spark, texts).values()}
 
 
+def test_names_leave_no_part_behind(spark):
+    texts = [
+        "Mr. John Smith wrote; Mr. Smith signed. John Smith left, and SMITH's hat with him.",
+        "Dr. Adams met Prof. Lee, Anna Petrova and Herr Dr. von Braun-Vogel. The Adams file.",
+        "Smith and sons sell lead.",
+        "Frau Anna Petrova. Anna called. Господин Иванов и Анна Каренина.",
+    ]
+    found = {i: r.text for i, r in run(spark, texts).items()}
+    given, last = re.match(r"Mr\. (\w+) (\w+) wrote", found[0]).groups()
+    assert found[0] == f"Mr. {given} {last} wrote; Mr. {last} signed. {given} {last} left, and {last.upper()}'s hat with him."
+    assert not re.search("Adams|Lee|Anna|Petrova|Braun|Vogel", found[1]) and " von " in found[1]
+    assert re.fullmatch(r"Dr\. (\w+) met .*\. The \1 file\.", found[1])
+    assert found[2] == texts[2]
+    anna = re.match(r"Frau (\w+a) \w+a\. \1 called\. Господин [а-яА-Я]+ и [а-яА-Я]+ [а-яА-Я]+а\.$", found[3])
+    assert anna and f" {anna[1]} " in found[1] and "Анна" not in found[3]
+
+
+def test_cards_stay_valid_and_country_codes_do_not_matter(spark):
+    cards = [str(4000000000000000 + 7919 * i) for i in range(40)]
+    found = run(spark, [*cards, "+1 415 555 2671", "415-555-2671"])
+    for i in range(40):
+        digits = [int(c) for c in reversed(found[i].text)]
+        assert (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+    assert found[40].text.startswith("+1 ") and found[40].text[3:] == found[41].text.replace("-", " ") != "415 555 2671"
+
+
+def test_key_comes_from_the_caller(spark):
+    docs = spark.createDataFrame([(1, "bob.miller@example.org")], "doc_id long, text string")
+    once = lambda key: pii.replace_personal_data(docs, key=key).first().text
+    assert once("a") == once("a") != once("b") and once(None) != once(None)
+
+
 def test_empty_table(spark):
     assert run(spark, []) == {}
