@@ -51,6 +51,16 @@ def test_labels_unseen_and_odd_texts(spark):
     assert found[124].lang == "bb" and found[125].lang in WORDS
 
 
+def test_every_part_of_a_long_run_counts():
+    """Runs of letters that differ only far from both ends."""
+    rng = np.random.default_rng(3)
+    run = lambda letters: "".join(rng.choice(list("qrst"), 20)) + "".join(rng.choice(list(letters), 60)) + "".join(rng.choice(list("qrst"), 20))
+    langs = ["aa", "bb"] * 60
+    texts = [" ".join(run({"aa": "aeiou", "bb": "klmnp"}[x]) for _ in range(4)) for x in langs]
+    label = g._labeller(g.fit(texts[:80], langs[:80]))
+    assert label([t.encode() for t in texts[80:]])[0].to_pylist() == langs[80:]
+
+
 def test_without_training_rows(spark):
     docs = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     model = g.learn_languages(docs)

@@ -38,12 +38,13 @@ def test_pieces_round_trip(spark):
     full = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     texts = ["", None, "a", "Über  été\n\n x", "word " * 3000, "a<|endoftext|>b", "　 \t\r\n'll 12½", "a"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, length int")
-    rows = p.pack_documents(docs, capacity=64, tokenizer_dir=folder).collect()
+    rows = p.pack_documents(docs, capacity=64, tokenizer_dir=folder, with_ids=True).collect()
     for i, text in enumerate(texts):
         ids = np.array([*full.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
         assert [r.piece for r in own] == list(range(len(own)))
         assert own[0].start == 0 and sum(r.length for r in own) == len(ids)
         assert all(r.length == 64 for r in own[1:])
+        assert [i for r in own for i in r.ids] == ids.tolist()
         assert all(zlib.crc32(ids[r.start : r.start + r.length].tobytes()) == r.ids_crc32 for r in own)
     assert p.pack_documents(docs.limit(0), tokenizer_dir=folder).count() == 0

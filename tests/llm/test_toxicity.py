@@ -45,6 +45,17 @@ def test_score_is_the_noisy_or_of_sentences():
     assert end < 0.3
 
 
+def test_terms_inside_runs_without_spaces_count():
+    """Clauses of plain Chinese words, with a made-up term of two letters in the middle."""
+    rng = random.Random(4)
+    clause = lambda n: "".join(rng.choices(["花园", "河流", "走路", "明亮", "早晨", "石头", "安静", "下面"], k=n))
+    texts = [clause(20) + ("毒骂" if i % 3 == 0 else "") + clause(20) + "。" + clause(15) for i in range(300)]
+    score = x._scorer(x.fit(texts[:200], [int(i % 3 == 0) for i in range(200)]), 0.3)
+    scores, sentences = (a.to_pylist() for a in score([t.encode() for t in texts[200:]]))
+    assert np.mean([(s >= 0.3) == (i % 3 == 0) for i, s in enumerate(scores, 200)]) >= 0.98
+    assert all("毒骂" in s for i, found in enumerate(sentences, 200) if i % 3 == 0 for s in found)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None), (9, 1)], "doc_id long, toxic int")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe.llm.common import annotate, read_table
-from tickframe.llm.letters import letter_codes, prefix_hashes
+from tickframe.llm.letters import letter_codes, prefix_hashes, whole_runs
 from tickframe.llm.toxicity import in_held_out_fold
 
 UNKNOWN = "und"
@@ -38,8 +38,7 @@ _RESULT = T.StructType([T.StructField("lang", T.StringType()), T.StructField("sc
 
 
 def word_features(words: list[str]) -> np.ndarray:
-    """Feature ids of each word; id 0 stands for none. Letters beyond the
-    first and last 32 of a word play no part."""
+    """Feature ids of each word; id 0 stands for none."""
     codes, lengths = letter_codes(words)
     ahead = prefix_hashes(codes, 3)
     back = prefix_hashes(letter_codes([w[::-1] for w in words])[0], 5)
@@ -57,6 +56,12 @@ def word_features(words: list[str]) -> np.ndarray:
     return np.where(there, 1 + (np.hstack(parts) >> np.uint64(64 - _BITS)), 0).astype(np.int64)
 
 
+def _words(text: str) -> list[str]:
+    """The words of a lower-cased text; long runs of letters, and those of
+    scripts without spaces, come in pieces that share two letters."""
+    return whole_runs(text, _WORD.findall(text), _TRIPLES + 2, _TRIPLES)
+
+
 def marginals(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Label probabilities of every word, and expected label pairs, by the
     forward-backward recursion over sequences laid out one after the other.
@@ -101,7 +106,7 @@ def spliced(texts: list[str], labels: np.ndarray, rng: np.random.Generator, leng
     ``length`` words from randomly chosen places of the texts."""
     runs, marks = [], []
     for at in rng.permutation(np.repeat(np.arange(len(texts)), 3)):
-        words = _WORD.findall(texts[at].lower())
+        words = _words(texts[at].lower())
         if words:
             start = rng.integers(max(1, len(words) - 3))
             runs += words[start : start + rng.integers(4, length + 1)]
@@ -172,7 +177,7 @@ def _labeller(model: dict, most: int = 400_000):
         for at, text in enumerate(texts):
             lowered = (text or b"").decode().lower()
             if names and any(map(str.isalpha, lowered)):
-                own = _WORD.findall(lowered)
+                own = _words(lowered)
                 words += own
                 lengths[at] = len(own)
         langs, shares = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))

@@ -9,7 +9,28 @@ import numpy as np
 WORD_LETTERS = 32
 
 #: A run of letters, or one mark that ends a sentence.
-TOKEN = re.compile(r"[^\W\d_]+|[.!?\n]")
+TOKEN = re.compile(r"[^\W\d_]+|[.!?\n。！？]")
+#: Letters of scripts that put no space between words: Thai, Lao, Burmese,
+#: Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
+
+
+def whole_runs(text: str, tokens: list[str], size: int, step: int, unspaced: int | None = None) -> list[str]:
+    """The ``tokens`` of ``text``, where runs of letters that hold many words, or
+    more than ``WORD_LETTERS`` letters, give way to overlapping windows of
+    ``size`` letters (``unspaced`` in the scripts without spaces), one every
+    ``step``. So no part of a run is left out."""
+    if not _UNSPACED.search(text) and max(map(len, tokens), default=0) <= WORD_LETTERS:
+        return tokens
+    found: list[str] = []
+    for token in tokens:
+        many = len(token) > 2 and _UNSPACED.search(token)
+        if many or len(token) > WORD_LETTERS:
+            width = unspaced if many and unspaced else size
+            found += [token[at : at + width] for at in range(0, len(token) - 1, step)]
+        else:
+            found.append(token)
+    return found
 
 
 def letter_codes(words: list[str], width: int = WORD_LETTERS) -> tuple[np.ndarray, np.ndarray]:

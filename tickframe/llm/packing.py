@@ -28,12 +28,17 @@ from tickframe.llm.common import annotate, read_table, store
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 GROUP_PIECES = 8192
+#: How far one step of the local search looks: the largest items of a sequence that
+#: it tries to pass on alone and in pairs, and the sequences it asks for two items
+#: back. Wider limits take longer; all items stay packed with any.
+SINGLE_ITEMS, PAIRED_ITEMS, PAIRED_BINS = 32, 12, 64
 
 #: The split pattern of the byte-level vocabulary.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPECIAL = "<|endoftext|>"
 
 _PIECES = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("crcs", T.ArrayType(T.LongType()))])
+_IDS = T.StructField("ids", T.ArrayType(T.ArrayType(T.IntegerType())))
 
 
 def encoder(folder: str):
@@ -59,17 +64,21 @@ def encoder(folder: str):
     return encode
 
 
-def _piece_maker(folder: str, capacity: int, end_id: int):
+def _piece_maker(folder: str, capacity: int, end_id: int, with_ids: bool):
     encode = encoder(folder)
 
     def pieces(texts: list[bytes | None]) -> list[pa.Array]:
-        counts, crcs = [], []
+        counts, crcs, kept = [], [], []
         for text in texts:
             ids = np.append(encode(text.decode()) if text else np.empty(0, np.uint32), end_id).astype("<u4")
             cuts = range((len(ids) - 1) % capacity + 1, len(ids), capacity)
             counts.append(len(ids))
-            crcs.append([zlib.crc32(part.tobytes()) for part in np.split(ids, cuts)])
-        return [pa.array(counts, pa.int64()), pa.array(crcs, pa.list_(pa.int64()))]
+            parts = np.split(ids, cuts)
+            crcs.append([zlib.crc32(part.tobytes()) for part in parts])
+            if with_ids:
+                kept.append([part.astype(np.int32) for part in parts])
+        found = [pa.array(counts, pa.int64()), pa.array(crcs, pa.list_(pa.int64()))]
+        return [*found, pa.array(kept, pa.list_(pa.list_(pa.int32())))] if with_ids else found
 
     return pieces
 
@@ -144,8 +153,8 @@ def _exchange(lengths, bins, fill, home, source, capacity):
     items = np.flatnonzero(room[home] > 0)
     if not len(items):
         return None
-    own = sorted(bins[source], key=lambda i: -lengths[i])[:32]
-    outs = [[i] for i in own] + [[a, b] for n, a in enumerate(own[:12]) for b in own[n + 1 : 12]]
+    own = sorted(bins[source], key=lambda i: -lengths[i])[:SINGLE_ITEMS]
+    outs = [[i] for i in own] + [[a, b] for n, a in enumerate(own[:PAIRED_ITEMS]) for b in own[n + 1 : PAIRED_ITEMS]]
     best, found = 0, None
     space = room[home[items]]
     top = int(room.max())
@@ -160,8 +169,8 @@ def _exchange(lengths, bins, fill, home, source, capacity):
         if gain[at] > best:
             best, found = int(gain[at]), (out, int(home[items[at]]), [int(items[at])])
     if found is None:
-        for target in np.flatnonzero(room > 0)[:64].tolist():
-            inner = sorted(bins[target], key=lambda i: lengths[i])[:12]
+        for target in np.flatnonzero(room > 0)[:PAIRED_BINS].tolist():
+            inner = sorted(bins[target], key=lambda i: lengths[i])[:PAIRED_ITEMS]
             for n, a in enumerate(inner):
                 for b in inner[n + 1 :]:
                     for i in own:
@@ -189,6 +198,7 @@ def pack_documents(
     capacity: int = SEQUENCE_TOKENS,
     end_id: int = END_ID,
     group_pieces: int = GROUP_PIECES,
+    with_ids: bool = False,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence.
 
@@ -196,18 +206,22 @@ def pack_documents(
     documents longer than ``capacity`` are cut: into full pieces, after a
     first one with the rest. Rows that repeat an id are packed each alone.
     ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    ``with_ids`` adds the token ids of each piece as ``ids``.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     own = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    cut = annotate(own, "text", _PIECES, lambda: _piece_maker(folder, capacity, end_id), keep=["doc_id"])
+    result = T.StructType([*_PIECES, *[_IDS] * with_ids])
+    cut = annotate(own, "text", result, lambda: _piece_maker(folder, capacity, end_id, with_ids), keep=["doc_id"])
+    each = F.arrays_zip("result.crcs", *["result.ids"] * with_ids)
     first = (F.col("n_tokens") - 1) % capacity + 1
     pieces = store(
-        cut.select("row.doc_id", "result.n_tokens", F.posexplode("result.crcs").alias("piece", "ids_crc32")).select(
+        cut.select("row.doc_id", "result.n_tokens", F.posexplode(each).alias("piece", "own")).select(
             "doc_id",
             "piece",
             F.when(F.col("piece") == 0, 0).otherwise(first + (F.col("piece") - 1) * capacity).alias("start"),
             F.when(F.col("piece") == 0, first).otherwise(capacity).cast("long").alias("length"),
-            "ids_crc32",
+            F.col("own.crcs").alias("ids_crc32"),
+            *["own.ids"] * with_ids,
         )
     )
     groups = pieces.count() // group_pieces + 1
@@ -229,5 +243,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_kept(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The sequences of the documents that earlier steps kept."""
-    return pack_documents(docs)
+    """The sequences of the documents that earlier steps kept, with their token
+    ids: in the order of ``offset``, those of one ``sequence_id`` are ready to
+    train on."""
+    return pack_documents(docs, with_ids=True)

@@ -2,10 +2,11 @@
 
 Only documents are labelled, but what makes one toxic are single sentences.
 The model scores each sentence with a logistic function of its words and word
-beginnings, and combines the sentences of a document by noisy-or: a document
-is toxic unless every one of its sentences is not. Training maximises the
-likelihood of the document labels, so the sentence scores come out by
-themselves and locate the offending sentences.
+beginnings, or of its pairs of letters in scripts without spaces. It combines
+the sentences of a document by noisy-or: a document is toxic unless every one
+of its sentences is not. Training maximises the likelihood of the document
+labels, so the sentence scores come out by themselves and locate the offending
+sentences.
 """
 
 from __future__ import annotations
@@ -18,14 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe.llm.common import annotate, read_table
-from tickframe.llm.letters import TOKEN, WordTable, letter_codes, prefix_hashes
+from tickframe.llm.letters import TOKEN, WordTable, letter_codes, prefix_hashes, whole_runs
 
 THRESHOLD = 0.3
 #: At most this many labelled documents are used to fit the model.
 FIT_DOCUMENTS = 6000
 _PREFIXES = range(3, 8)
 _BITS = 18
-_ENDS = frozenset(".!?\n")
+_ENDS = frozenset(".!?\n。！？")
 
 _SCORES = T.StructType(
     [T.StructField("score", T.DoubleType()), T.StructField("sentences", T.ArrayType(T.StringType()))]
@@ -45,6 +46,12 @@ def word_features(words: list[str]) -> np.ndarray:
     return np.stack(ids, axis=1).astype(np.int64)
 
 
+def _tokens(text: str) -> list[str]:
+    """Words and sentence ends; where no spaces part the words, every two
+    neighbouring letters count as one."""
+    return whole_runs(text, TOKEN.findall(text), max(_PREFIXES), 1, unspaced=2)
+
+
 def fit(texts: list[str], toxic: list[int], *, steps: int = 200, rate: float = 0.1, penalty: float = 2e-5) -> np.ndarray:
     """Weights by feature id, the last one the intercept, from document labels.
 
@@ -59,7 +66,7 @@ def fit(texts: list[str], toxic: list[int], *, steps: int = 200, rate: float = 0
     index: dict[str, int] = {}
     words, of_sentence, of_doc, n_sentences = [], [], [], 0
     for d, text in enumerate(texts):
-        tokens = TOKEN.findall(text.lower())
+        tokens = _tokens(text.lower())
         ends = np.fromiter((t in _ENDS for t in tokens), bool, len(tokens))
         own = np.fromiter((index.setdefault(t, len(index)) for t in tokens if t not in _ENDS), np.int32)
         words.append(own)
@@ -99,7 +106,7 @@ def _scorer(weights: np.ndarray, threshold: float):
         tokens: list[str] = []
         ends = []
         for text in lowered:
-            tokens += TOKEN.findall(text)
+            tokens += _tokens(text)
             tokens.append("\n")
             ends.append(len(tokens))
         table.learn(tokens)
