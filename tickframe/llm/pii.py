@@ -329,23 +329,24 @@ def replace_personal_data(
     key = key or docs.sparkSession.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     text = F.col(f"row.`{text_col}`")
-    found = packed.withColumn("found", F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
-    some = (
-        found.where(F.size("found") > 0)
-        .select("row", _name_words(F.col("found")).alias("words"), F.col(f"row.`{id_col}`").alias("id"), F.xxhash64(text).alias("of"))
-        .withColumn("pattern", _pattern(F.col("words")))
-        .withColumn("found", F.regexp_extract_all(text, F.col("pattern"), F.lit(0)))
+    some = packed.where(text.rlike(ANY)).select("row", F.col(f"row.`{id_col}`").alias("id"), F.xxhash64(text).alias("of"))
+    again = F.regexp_extract_all(text, _pattern(F.col("words")), F.lit(0))
+    found = (
+        some.withColumn("found", F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
+        .withColumn("words", _name_words(F.col("found")))
+        .select("id", "of", F.when(F.size("words") > 0, again).otherwise(F.col("found")).alias("found"))
     )
     kind, core = _kind(F.col("entity")), _core(F.col("kind"), F.col("entity"))
     each = store(
-        some.select("id", "of", F.posexplode("found").alias("at", "entity")).withColumn("kind", kind).withColumn("core", core)
+        found.select("id", "of", F.posexplode("found").alias("at", "entity")).withColumn("kind", kind).withColumn("core", core)
     )
     written = _as_written(F.col("kind"), F.col("entity"), F.col("surrogate")).alias("surrogate")
     by_doc = (
         each.join(surrogates(each, key), ["kind", "core"])
-        .select("id", "of", F.struct("at", "kind", written).alias("one"))
+        .select("id", "of", F.struct("at", "kind", written).alias("one"), F.when(F.col("kind") == "name", F.col("entity")).alias("word"))
         .groupBy("id", "of")
-        .agg(F.array_sort(F.collect_set("one")).alias("ones"))
+        .agg(F.array_sort(F.collect_set("one")).alias("ones"), F.collect_set("word").alias("words"))
+        .withColumn("pattern", _pattern(F.col("words")))
     )
     changed = some.join(by_doc, some["id"].eqNullSafe(by_doc["id"]) & (some["of"] == by_doc["of"])).select(
         "row",
@@ -357,7 +358,7 @@ def replace_personal_data(
         ).alias("text"),
         F.transform("ones", lambda o: F.struct(o["kind"].alias("kind"), o["surrogate"].alias("surrogate"))).alias("entities"),
     )
-    same = found.where(text.isNull() | (F.size("found") == 0)).select(
+    same = packed.where(text.isNull() | ~text.rlike(ANY)).select(
         "row", text.alias("text"), F.array().cast("array<struct<kind:string,surrogate:string>>").alias("entities")
     )
     return same.union(changed)
