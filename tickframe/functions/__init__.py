@@ -6,6 +6,7 @@ from tickframe.functions.columns import (
     nan_to_null,
     exact_mean_greater,
     exact_running_sums,
+    exact_window_sums,
 )
 
-__all__ = ["epoch_micros", "from_epoch_micros", "nan_to_null", "exact_mean_greater", "exact_running_sums"]
+__all__ = ["epoch_micros", "from_epoch_micros", "nan_to_null", "exact_mean_greater", "exact_running_sums", "exact_window_sums"]

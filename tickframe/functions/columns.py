@@ -59,26 +59,35 @@ def exact_running_sums(price: Column, running: WindowSpec) -> dict[str, Column]:
     return {"_price_count": F.count(price).over(running), **sums}
 
 
-def exact_mean_greater(short: int, long: int, order: WindowSpec) -> Column:
-    """True when the mean price of the last ``short`` rows exceeds that of the last
-    ``long`` rows, compared without rounding.
+def exact_window_sums(rows: int, order: WindowSpec) -> list[Column]:
+    """Count and four price parts of the last ``rows`` rows: each the difference of
+    two running sums, whatever the window's length."""
+    names = ["_price_count", *[f"_price_part_{i}" for i in range(4)]]
+    return [F.col(name) - F.lag(name, rows, 0).over(order) for name in names]
 
-    The comparison multiplies each sum by the other window's count, so equal
-    prices can never look different. Null when either window has no price. A
-    window's sum is the difference of two running sums, whatever its length.
-    """
 
-    def last(name: str, rows: int) -> Column:
-        return F.col(name) - F.lag(name, rows, 0).over(order)
+def exact_mean_greater(short: list[Column], long: list[Column]) -> Column:
+    """True when the mean price of the first window exceeds that of the second,
+    compared without rounding; both as from :func:`exact_window_sums`.
 
-    count_a, count_b = last("_price_count", short), last("_price_count", long)
+    The comparison multiplies each sum by the other window's count, so equal
+    prices can never look different. Null when either window has no price.
+    """
+    count_a, count_b = short[0], long[0]
 
     def difference(part: int) -> Column:
-        a = last(f"_price_part_{part}", short).cast(SUM_DECIMAL) * count_b.cast(COUNT_DECIMAL)
-        return a - last(f"_price_part_{part}", long).cast(SUM_DECIMAL) * count_a.cast(COUNT_DECIMAL)
+        a = short[part + 1].cast(SUM_DECIMAL) * count_b.cast(COUNT_DECIMAL)
+        return a - long[part + 1].cast(SUM_DECIMAL) * count_a.cast(COUNT_DECIMAL)
 
     parts = difference(2) * _HUNDRED_MILLION + difference(3)
     carried = _div(parts, _HUNDRED_MILLION**2)
     units = difference(0) * _BILLION + difference(1) + carried
     left = parts - carried * _HUNDRED_MILLION**2
     return F.when((count_a > 0) & (count_b > 0), (units > 0) | ((units == 0) & (left > 0)))
+
+
+def significant(value: Column, digits: int) -> Column:
+    """``value`` rounded to so many significant digits; what is too small for
+    that in double precision becomes 0."""
+    scale = F.pow(F.lit(10.0), digits - 1 - F.floor(F.log10(F.abs(value))))
+    return F.when(F.abs(value) < 1e-290, F.lit(0.0)).otherwise(F.rint(value * scale) / scale)

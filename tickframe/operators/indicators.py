@@ -34,7 +34,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.functions.columns import exact_mean_greater, exact_running_sums
+from tickframe.functions.columns import exact_mean_greater, exact_running_sums, exact_window_sums
 from tickframe.operators.blocks import (
     DEFAULT_BLOCK_ROWS,
     Scan,
@@ -190,7 +190,7 @@ def compute_indicators(
         fs, fl = frame(label_windows[0]), frame(label_windows[1])
         first["mean_10"] = F.avg(x).over(fs)
         first["mean_60"] = F.avg(x).over(fl)
-        first["signal"] = F.when(exact_mean_greater(*label_windows, w), F.lit(1.0)).otherwise(F.lit(0.0))
+        first["signal"] = F.when(exact_mean_greater(*[exact_window_sums(n, w) for n in label_windows]), F.lit(1.0)).otherwise(F.lit(0.0))
     if "ma" in need:
         for n in spans:
             f = frame(n)
@@ -321,3 +321,23 @@ def compute_indicators(
         )
     internal = [c for c in df.columns if c.startswith("_")]
     return df.drop(*internal)
+
+
+def crossover_returns(positioned: DataFrame, pairs: list[tuple[int, int]], block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Add ``market_return`` and, for each (short, long) pair of label windows,
+    ``return_<short>_<long>``: what the label of the previous row earns.
+
+    All pairs share one pass over the blocks, and each window's sums are taken once.
+    """
+    windows = sorted({n for pair in pairs for n in pair})
+    df = with_halo_blocks(positioned, block_rows, windows[-1])
+    w = block_window()
+    sums = {n: [f"_sum_{n}_{i}" for i in range(5)] for n in windows}
+    own = {name: s for n in windows for name, s in zip(sums[n], exact_window_sums(n, w), strict=True)}
+    previous = F.lag("ffill_close", 1).over(w)
+    own["market_return"] = F.try_divide(F.col("ffill_close"), previous) - F.lit(1.0)
+    df = df.withColumns(exact_running_sums(F.col("close"), running())).withColumns(own)
+    held = {f"_held_{a}_{b}": exact_mean_greater([F.col(c) for c in sums[a]], [F.col(c) for c in sums[b]]) for a, b in pairs}
+    df = df.withColumns({name: F.when(above, F.lit(1.0)).otherwise(F.lit(0.0)) for name, above in held.items()})
+    earned = {f"return_{a}_{b}": F.col("market_return") * F.lag(f"_held_{a}_{b}", 1).over(w) + F.lit(0.0) for a, b in pairs}
+    return df.withColumns(earned).where(~F.col("_halo")).select(*positioned.columns, "market_return", *earned)

@@ -27,8 +27,9 @@ _RUNNING = (Window.unboundedPreceding, Window.currentRow)
 _PRIOR = (Window.unboundedPreceding, -1)
 
 
-def position_bars(clean: DataFrame, value: str = "close") -> DataFrame:
-    """Add t, nn, dv, k and ffill_close to clean bars (see module doc).
+def position_bars(clean: DataFrame, value: str = "close", sized: bool = False) -> DataFrame:
+    """Add t, nn, dv, k and ffill_close to clean bars (see module doc); if
+    ``sized``, also ``group_size``, the row count of the instrument.
 
     ``clean`` must hold one row per (series_id, ts); a repeated key fails the
     job when the plan runs. A ``_day`` column is reused when present (as left
@@ -85,6 +86,7 @@ def position_bars(clean: DataFrame, value: str = "close") -> DataFrame:
             F.lit(0),
         ).alias("_k_off"),
         F.last("_last_present", ignorenulls=True).over(wd.rowsBetween(*_PRIOR)).alias("_ff_off"),
+        *([F.sum("_n").over(Window.partitionBy("series_id")).alias("group_size")] if sized else []),
     )
     out = df.join(days, ["series_id", "_day"], "inner")
     dv = F.when(F.col("_r") == 1, F.col("_first_dv")).otherwise(F.col("_dv_in"))
@@ -97,5 +99,5 @@ def position_bars(clean: DataFrame, value: str = "close") -> DataFrame:
             "ffill_close": F.coalesce(F.col("_ff_in"), F.col("_ff_off")),
         }
     )
-    keep = [c for c in clean.columns if c != "_day"]
+    keep = [c for c in clean.columns if c != "_day"] + ["group_size"] * sized
     return out.where(F.col("_unique").isNull()).select(*keep, "t", "nn", "dv", "k", "ffill_close")

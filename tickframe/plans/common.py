@@ -16,9 +16,9 @@ def clean_bar_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_bars(read_raw_bars(spark, tables_dir))
 
 
-def positioned_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+def positioned_bars(spark: SparkSession, tables_dir: str, sized: bool = False) -> DataFrame:
     """Clean bars with their global row counters (see ``position_bars``)."""
-    return position_bars(clean_bars(read_raw_bars(spark, tables_dir), keep_day=True))
+    return position_bars(clean_bars(read_raw_bars(spark, tables_dir), keep_day=True), sized=sized)
 
 
 def indicator_table(spark: SparkSession, tables_dir: str, want: set[str], **kw) -> DataFrame:

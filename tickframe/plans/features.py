@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from tickframe.config import checkpointer
 from tickframe.operators import profiling
+from tickframe.operators.correlations import correlations
+from tickframe.operators.drift import column_drift
 from tickframe.operators.indicators import FEATURE_COLUMNS, VALUE_COLUMNS, compute_indicators
+from tickframe.operators.ranking import global_rank
 from tickframe.plans.common import KEY, positioned_bars
 from tickframe.sources.bars import day_bucket
 from tickframe.sources.catalog import read_table
@@ -109,9 +112,7 @@ def distinct_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of every pair of feature-table columns per instrument."""
-    return profiling.correlation_long(
-        feature_rows(spark, tables_dir), ["series_id"], VALUE_COLUMNS
-    )
+    return correlations(feature_rows(spark, tables_dir), ["series_id"], VALUE_COLUMNS)
 
 
 def feature_histograms(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
@@ -128,6 +129,16 @@ def feature_label_correlation(spark: SparkSession, tables_dir: str) -> DataFrame
     return c.select("series_id", "feature", F.abs("corr").alias("abs_corr"))
 
 
+def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the latest fifth of each instrument's feature rows has moved away
+    from the rows before it, per feature: a model fitted on those may need
+    retraining where ``distance`` is large."""
+    rows = global_rank(feature_rows(spark, tables_dir), ["series_id"], ["ts"], day_bucket("ts"), "row")
+    earlier = F.floor(4 * F.col("group_size") / 5)
+    found = column_drift(rows.withColumn("n_earlier", earlier), ["series_id"], FEATURE_COLUMNS)
+    return found.withColumnRenamed("column_name", "feature")
+
+
 # Fixed rules that predict the label from one feature each: name, feature,
 # threshold (predict buy when the feature is above it).
 BASELINE_RULES = [

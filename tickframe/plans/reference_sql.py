@@ -387,6 +387,41 @@ SELECT run_id, series_id, strategy, count(v) AS n_returns, avg(v) AS mean_return
   coalesce(max(fall), 0) AS max_drawdown
 FROM p GROUP BY run_id, series_id, strategy"""
 
+def _window_pair(short: int, long: int) -> str:
+    """The crossover label of one pair of windows, per clean bar."""
+    last = "OVER (PARTITION BY series_id ORDER BY t ROWS {} PRECEDING)"
+    a, b = last.format(short - 1), last.format(long - 1)
+    return f"""SELECT series_id, t, n, cf, {short} AS short_window, {long} AS long_window,
+    CASE WHEN sum(price) {a} * count(price) {b} > sum(price) {b} * count(price) {a} THEN 1.0 ELSE 0.0 END AS signal
+  FROM prices"""
+
+
+TUNE_CROSSOVER_WINDOWS_SQL = f"""WITH {CLEAN_BARS_CTE},
+prices AS (
+  SELECT series_id, t, close::DECIMAL(25,16) AS price, count(*) OVER (PARTITION BY series_id) AS n,
+    last_value(close IGNORE NULLS) OVER (PARTITION BY series_id ORDER BY t
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cf
+  FROM seq
+),
+labels AS ({" UNION ALL ".join(_window_pair(a, b) for a in (5, 10, 20, 30) for b in (60, 100, 200))}),
+returns AS (
+  SELECT *, t <= 4 * n // 5 AS tuning,
+    cf / nullif(lag(cf) OVER pair, 0) - 1 AS market_return,
+    (cf / nullif(lag(cf) OVER pair, 0) - 1) * lag(signal) OVER pair AS actual_return
+  FROM labels WINDOW pair AS (PARTITION BY series_id, short_window, long_window ORDER BY t)
+),
+totals AS (
+  SELECT series_id, short_window, long_window,
+    coalesce(sum(actual_return) FILTER (WHERE tuning), 0) AS tuning_return,
+    coalesce(sum(actual_return) FILTER (WHERE NOT tuning), 0) AS test_return,
+    coalesce(sum(market_return) FILTER (WHERE NOT tuning), 0) AS holding_return
+  FROM returns GROUP BY ALL
+)
+SELECT *, rank() OVER (PARTITION BY series_id ORDER BY round(tuning_return, 9) DESC) AS rank,
+  row_number() OVER (PARTITION BY series_id
+    ORDER BY round(tuning_return, 9) DESC, short_window, long_window) = 1 AS is_best
+FROM totals"""
+
 FOLDS_CTE = """f AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY run_id, model_name, criterion, max_depth, n_trees, fold
@@ -469,4 +504,5 @@ ORACLE_SQL: dict[str, str] = {
     "trade_ledger": TRADE_LEDGER_SQL,
     "portfolio_backtest": PORTFOLIO_BACKTEST_SQL,
     "strategy_risk_report": STRATEGY_RISK_REPORT_SQL,
+    "tune_crossover_windows": TUNE_CROSSOVER_WINDOWS_SQL,
 }
