@@ -70,20 +70,35 @@ def exact_mean_greater(short: list[Column], long: list[Column]) -> Column:
     """True when the mean price of the first window exceeds that of the second,
     compared without rounding; both as from :func:`exact_window_sums`.
 
-    The comparison multiplies each sum by the other window's count, so equal
-    prices can never look different. Null when either window has no price.
+    Each sum is multiplied by the other window's count, so equal prices can never
+    look different. Doubles decide wherever their rounding error cannot matter,
+    whole numbers elsewhere. Null when either window has no price.
     """
-    count_a, count_b = short[0], long[0]
 
+    def total(sums: list[Column]) -> tuple[Column, Column]:
+        """The sum of prices, and the size of the numbers that it was added from."""
+        whole, rest = sums[1] * 1e9 + sums[2], sums[3] * 1e-8 + sums[4] * 1e-16
+        return whole + rest, F.abs(sums[1]) * 1e9 + F.abs(sums[2]) + rest
+
+    (a, size_a), (b, size_b) = total(short), total(long)
+    apart = a * long[0] - b * short[0]
+    clear = F.abs(apart) > (size_a * long[0] + size_b * short[0]) * 1e-14
+    # A function over an array keeps the long exact expression out of generated code.
+    windows = F.array(F.struct(F.array(*short).alias("a"), F.array(*long).alias("b")))
+    exact = F.transform(windows, lambda w: _exactly_greater(w["a"], w["b"]))[0]
+    return F.when((short[0] > 0) & (long[0] > 0), F.when(clear, apart > 0).otherwise(exact))
+
+
+def _exactly_greater(short: Column, long: Column) -> Column:
     def difference(part: int) -> Column:
-        a = short[part + 1].cast(SUM_DECIMAL) * count_b.cast(COUNT_DECIMAL)
-        return a - long[part + 1].cast(SUM_DECIMAL) * count_a.cast(COUNT_DECIMAL)
+        a = short[part].cast(SUM_DECIMAL) * long[0].cast(COUNT_DECIMAL)
+        return a - long[part].cast(SUM_DECIMAL) * short[0].cast(COUNT_DECIMAL)
 
-    parts = difference(2) * _HUNDRED_MILLION + difference(3)
+    parts = difference(3) * _HUNDRED_MILLION + difference(4)
     carried = _div(parts, _HUNDRED_MILLION**2)
-    units = difference(0) * _BILLION + difference(1) + carried
+    units = difference(1) * _BILLION + difference(2) + carried
     left = parts - carried * _HUNDRED_MILLION**2
-    return F.when((count_a > 0) & (count_b > 0), (units > 0) | ((units == 0) & (left > 0)))
+    return (units > 0) | ((units == 0) & (left > 0))
 
 
 def significant(value: Column, digits: int) -> Column:

@@ -133,7 +133,7 @@ def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the latest fifth of each instrument's feature rows has moved away
     from the rows before it, per feature: a model fitted on those may need
     retraining where ``distance`` is large."""
-    rows = global_rank(feature_rows(spark, tables_dir), ["series_id"], ["ts"], day_bucket("ts"), "row")
+    rows = global_rank(stored_feature_table(spark, tables_dir), ["series_id"], ["ts"], day_bucket("ts"), "row")
     earlier = F.floor(4 * F.col("group_size") / 5)
     found = column_drift(rows.withColumn("n_earlier", earlier), ["series_id"], FEATURE_COLUMNS)
     return found.withColumnRenamed("column_name", "feature")
