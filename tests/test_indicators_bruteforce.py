@@ -7,6 +7,9 @@ the brute-force answer.
 
 from __future__ import annotations
 
+from decimal import Decimal
+from fractions import Fraction
+
 import numpy as np
 import pandas as pd
 
@@ -110,3 +113,20 @@ def test_null_closes_and_extreme_prices(spark):
         assert (own["signal"].to_numpy() == want.astype(float).to_numpy()).mean() > 0.99
         assert own["signal"].iloc[0] == 0.0
     assert len(got) == sum(map(len, closes.values()))
+
+
+def test_label_tells_close_means_apart(spark):
+    # Made-up prices a few ticks apart, whose means are equal or differ by less than doubles hold.
+    rng = np.random.default_rng(2)
+    series = {"flat": [0.1] * 90, "dear": list(50_000 + rng.integers(0, 2, 90) * 1e-8), "cheap": list(np.round(3e-8 + rng.integers(0, 3, 90) * 1e-8, 8))}
+    rows = [(k, i, float(v)) for k, closes in series.items() for i, v in enumerate(closes)]
+    bars = spark.createDataFrame(rows, "series_id string, i int, close double").selectExpr(
+        "series_id", "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, i) AS ts", "i", "close"
+    )
+    got = compute_indicators(position_bars(bars), {"label"}).select("series_id", "i", "signal").collect()
+    exact = {k: [Fraction(Decimal(repr(float(v)))) for v in closes] for k, closes in series.items()}
+    mean = lambda values: sum(values) / len(values)
+    for k, i, signal in got:
+        past = exact[k][: i + 1]
+        assert signal == float(mean(past[-10:]) > mean(past[-60:])), (k, i)
+    assert len(got) == len(rows)
