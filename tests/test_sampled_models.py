@@ -51,3 +51,24 @@ def test_sample_keeps_small_groups_whole(spark, monkeypatch):
     data = spark.range(5000)
     assert M.fit_sample(data.limit(500), F.lit(500), ["id"]).count() == 500
     assert 400 < M.fit_sample(data, F.lit(5000), ["id"]).count() < 600
+
+
+def test_small_forests_begin_the_large_one():
+    (x, y), (asked, _) = drawn(500, 1), drawn(200, 2)
+    sizes = {"a": (20, 3), "b": (40, 8)}
+    both = M.forests(sizes)
+    found = both.predict(both.fit(x, y, np.random.default_rng(3)), asked)
+    for (trees, depth), votes in zip(sizes.values(), found, strict=True):
+        alone = M.forest(trees, depth)
+        assert (alone.predict(alone.fit(x, y, np.random.default_rng(3)), asked) == votes).all()
+
+
+def test_folds_are_judged_whole_and_without_stored_models(spark, monkeypatch):
+    x, y = drawn(600, 8)
+    rows = [("a", i, i % 3, 600, *map(float, v), float(w)) for i, (v, w) in enumerate(zip(x, y))]
+    data = spark.createDataFrame(rows, "g string, i long, fold int, group_size long, p double, q double, r double, s double, label double")
+    judge = lambda: sorted(M.fold_accuracy(data, ["g"], list("pqrs"), {"m": M.forest(20)}, ["i"]).collect())
+    whole = judge()
+    assert [(r.fold, r.n_test) for r in whole] == [(0, 200), (1, 200), (2, 200)] and min(r.score for r in whole) > 0.85
+    monkeypatch.setattr(M, "JUDGED_ROWS", 150)
+    assert judge() == whole
