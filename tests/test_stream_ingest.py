@@ -16,7 +16,7 @@ from tickframe.plans.features import feature_rows
 from tickframe.plans.indicators import signal_change_events
 from tickframe.streaming import derived
 from tickframe.streaming.derived import standing_alerts
-from tickframe.streaming.ingest import ingested_table, start_ingest
+from tickframe.streaming.ingest import SHARES, ingested_table, replace_days, start_ingest
 
 
 def _split_feed(odd_dir: str, folder: str, parts: int) -> list[str]:
@@ -95,3 +95,14 @@ def test_only_days_in_reach_change(spark):
     changed = derived.changed_rows(bars, bars.where("ts >= '2024-01-10' AND ts < '2024-01-11'"), 50, derive)
     assert sorted({r.ts.day for r in changed.collect()}) == [10, 11, 12, 13]
     assert seen == [24 * 7]
+
+
+def test_folders_do_not_grow_with_instruments(spark):
+    # Made-up rows: 60 instruments on two days.
+    path = tempfile.mkdtemp(prefix="stream-days-")
+    rows = spark.range(120).selectExpr("'key-' || id % 60 AS _partition", "id DIV 60 AS _day", "0 AS v")
+    replace_days(rows, f"{path}/table")
+    replace_days(rows.where("_partition = 'key-7' AND _day = 1").selectExpr("_partition", "_day", "1 AS v"), f"{path}/table")
+    stored = spark.read.parquet(f"{path}/table")
+    assert (stored.count(), stored.where("v = 1").count()) == (120, 1)
+    assert stored.select("_month", "_share").distinct().count() <= SHARES

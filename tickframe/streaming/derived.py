@@ -24,7 +24,7 @@ from tickframe.operators.indicators import LABEL_LONG, SPANS, VALUE_COLUMNS, com
 from tickframe.operators.positions import position_bars
 from tickframe.sources.bars import day_bucket
 from tickframe.sources.published import partition_key
-from tickframe.streaming.ingest import PARTITIONS, read_clean_table, replace_partitions, table_exists
+from tickframe.streaming.ingest import PARTITIONS, read_clean_table, replace_days, table_exists
 
 KEY = ["series_id", "ts"]
 FEATURE_GROUPS = {"label", "ma", "ema", "roc", "mom", "rsi", "stoch_d"}
@@ -62,7 +62,7 @@ def refresh_features(spark: SparkSession, clean_path: str, feature_path: str, to
     def derive(bars: DataFrame) -> DataFrame:
         return compute_indicators(bars, FEATURE_GROUPS).select(*KEY, *VALUE_COLUMNS, "changed")
 
-    replace_partitions(changed_rows(read_clean_table(spark, clean_path), touched, FEATURE_REACH, derive), feature_path)
+    replace_days(changed_rows(read_clean_table(spark, clean_path), touched, FEATURE_REACH, derive), feature_path)
 
 
 def current_features(spark: SparkSession, feature_path: str) -> DataFrame:
@@ -93,7 +93,7 @@ def refresh_alerts(spark: SparkSession, clean_path: str, label_path: str, log_pa
             changes = changes.unionByName(old.where("flips").select(*ALERT, F.lit(-1).alias("change")))
         changes = changes.groupBy(*ALERT).agg(F.sum("change").cast("int").alias("change"))
         changes.where("change != 0").write.mode("overwrite").parquet(log)
-    replace_partitions(rows, label_path)
+    replace_days(rows, label_path)
 
 
 def standing_alerts(spark: SparkSession, log_path: str) -> DataFrame:

@@ -1,15 +1,19 @@
 """Continuous ingestion of raw bars into the clean bar table.
 
 The raw feed is read with Structured Streaming. Each micro-batch is merged
-into a Parquet clean bar table partitioned by instrument and day:
+into a Parquet clean bar table:
 
 1. invalid rows of the batch are written to the quarantine folder of that
    batch id;
-2. the batch's valid rows and the stored winners of the (series_id, day)
-   partitions it touches are reduced to one winner per key with the same
+2. the batch's valid rows and the stored winners of the instruments' days
+   that it touches are reduced to one winner per key with the same
    rule as the batch job (latest arrival, then larger close, then larger
    base volume);
-3. only those partitions are overwritten.
+3. only the partitions with those days are overwritten.
+
+A partition holds the days of about a month for a share of the instruments. So
+the number of folders grows with time, but not with the instruments, and a batch
+of new bars leaves earlier months alone.
 
 Choosing the winner is a commutative maximum, so the final table does not
 depend on arrival order or on how rows were grouped into batches, and a
@@ -31,18 +35,23 @@ from tickframe.config import checkpointer
 from tickframe.sources.bars import BAR_COLUMNS, clean_bars, normalise_bars, quarantine_bars
 from tickframe.sources.published import PARTITION, partition_key
 
+#: An instrument's day: what a batch replaces as a whole.
 PARTITIONS = [PARTITION, "_day"]
+#: Folders of the stored tables.
+PLACE = ["_month", "_share"]
+MONTH_DAYS, SHARES = 32, 8
 
 
 def clean_table_schema(spark: SparkSession) -> StructType:
-    """Schema of the stored table: bar columns plus the partition columns."""
+    """Schema of the stored table: bar columns, and each row's instrument and day."""
     empty = normalise_bars(spark.createDataFrame([], "series_id string"))
     return StructType([*empty.schema.fields, StructField(PARTITION, StringType()), StructField("_day", LongType())])
 
 
 def read_clean_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored clean bar table, typed as written (no partition type guessing)."""
-    return spark.read.schema(clean_table_schema(spark)).parquet(table_path)
+    schema = clean_table_schema(spark)
+    return spark.read.schema(schema).parquet(table_path).select(*schema.names)
 
 
 def _status(spark: SparkSession, path: str):
@@ -73,7 +82,7 @@ def merge_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str
 ) -> DataFrame:
     """Upsert one micro-batch of raw rows into the clean table (idempotent);
-    return the new content of the partitions that it touched."""
+    return the new content of the days that it touched."""
     raw = normalise_bars(batch)
     quarantine_bars(raw).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
     new = clean_bars(raw, keep_day=True).withColumn(PARTITION, partition_key(F.col("series_id")))
@@ -86,13 +95,24 @@ def merge_batch(
         merged = new
     # Cut the lineage so the overwrite does not read the partitions it replaces.
     merged = checkpointer(spark)(merged.select(*BAR_COLUMNS, *PARTITIONS))
-    replace_partitions(merged, table_path)
+    replace_days(merged, table_path)
     return merged
 
 
-def replace_partitions(rows: DataFrame, table_path: str) -> None:
-    """Put ``rows`` in the place of the stored partitions that they belong to."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(table_path)
+def replace_days(rows: DataFrame, table_path: str) -> None:
+    """Put ``rows``, a stored table, in the place of the stored rows of the same
+    instruments and days."""
+    spark = rows.sparkSession
+    month = F.floor(F.col("_day") / MONTH_DAYS).cast("long")
+    placed = rows.withColumns({"_month": month, "_share": F.pmod(F.xxhash64(PARTITION), F.lit(SHARES)).cast("long")})
+    if table_exists(spark, table_path):
+        stored = spark.read.schema(placed.schema).parquet(table_path)
+        others = stored.join(F.broadcast(placed.select(*PLACE).distinct()), PLACE, "left_semi")
+        others = others.join(rows.select(*PARTITIONS).distinct(), PARTITIONS, "left_anti")
+        placed = checkpointer(spark)(placed.unionByName(others))
+    order = [*PLACE, *PARTITIONS]
+    placed = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PLACE).parquet(table_path)
 
 
 def start_ingest(
@@ -107,7 +127,7 @@ def start_ingest(
 ) -> StreamingQuery:
     """Start the ingest stream from a folder (or file pattern) of raw Parquet bars.
 
-    ``follow`` is called after each batch with the rows of the partitions that
+    ``follow`` is called after each batch with the rows of the days that
     it touched and the batch's number; a batch that fails is repeated as a whole.
     """
     schema = spark.read.parquet(source_path).schema
