@@ -130,3 +130,10 @@ def test_label_tells_close_means_apart(spark):
         past = exact[k][: i + 1]
         assert signal == float(mean(past[-10:]) > mean(past[-60:])), (k, i)
     assert len(got) == len(rows)
+
+
+def test_long_windows_are_worked_out_for_whole_blocks(spark, capsys):
+    bars = _made_up_bars(spark, {"one": [float(i % 7) for i in range(250)]})
+    compute_indicators(bars, {"ma", "ema", "rsi", "stoch_d"}).explain()
+    frames = capsys.readouterr().out.split("FlatMapCoGroupsInArrow")[-1]
+    assert "avg(" not in frames and "pow" not in frames.lower().split("flatmapgroupsinarrow")[-1]
