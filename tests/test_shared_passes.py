@@ -23,3 +23,7 @@ def test_clean_bars_take_one_aggregation(spark, capsys):
     bars = normalise_bars(spark.createDataFrame([], "series_id string, ts timestamp_ntz, close double"))
     plan = _plan(clean_bars(bars), capsys)
     assert sum("Aggregate" in line for line in plan.splitlines()) == 2  # partial and final
+
+
+def test_histograms_read_a_stored_feature_table(spark, folder, capsys):
+    assert "FlatMap" not in _plan(features.feature_histograms(spark, folder), capsys)
