@@ -27,3 +27,16 @@ def test_clean_bars_take_one_aggregation(spark, capsys):
 
 def test_histograms_read_a_stored_feature_table(spark, folder, capsys):
     assert "FlatMap" not in _plan(features.feature_histograms(spark, folder), capsys)
+
+
+def test_walk_forward_ranks_a_stored_feature_table(spark, folder, capsys, monkeypatch):
+    class Ranked(Exception):
+        pass
+
+    def rank(rows, *_):
+        raise Ranked(_plan(rows, capsys))
+
+    monkeypatch.setattr(strategies, "global_rank", rank)
+    with pytest.raises(Ranked) as found:
+        strategies.walk_forward_backtest(spark, folder)
+    assert "FlatMap" not in str(found.value) and "Scan parquet" in str(found.value)
