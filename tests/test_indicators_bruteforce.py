@@ -137,3 +137,13 @@ def test_long_windows_are_worked_out_for_whole_blocks(spark, capsys):
     compute_indicators(bars, {"ma", "ema", "rsi", "stoch_d"}).explain()
     frames = capsys.readouterr().out.split("FlatMapCoGroupsInArrow")[-1]
     assert "avg(" not in frames and "pow" not in frames.lower().split("flatmapgroupsinarrow")[-1]
+
+
+def test_label_among_long_windows_tells_close_means_apart(spark):
+    # Made-up prices a few ticks apart, with gaps: doubles alone can't tell their means apart.
+    rng = np.random.default_rng(4)
+    series = {"flat": [0.1] * 90, "dear": list(50_000 + rng.integers(0, 2, 300) * 1e-8), "gaps": [None] * 70 + [0.3, None] * 40}
+    bars = _made_up_bars(spark, series)
+    columns = ["series_id", "t", "mean_10", "mean_60", "signal"]
+    alone, among = (compute_indicators(bars, want).select(columns).collect() for want in ({"label"}, {"label", "ma"}))
+    assert sorted(map(str, alone)) == sorted(map(str, among)) and len(alone) == 540
