@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.config import checkpointer
-from tickframe.operators.indicators import LABEL_LONG, SPANS, VALUE_COLUMNS, compute_indicators, wilder_decay
+from tickframe.operators.indicators import LABEL_LONG, SPANS, VALUE_COLUMNS, compute_indicators
 from tickframe.operators.positions import position_bars
+from tickframe.operators.smoothing import wilder_decay
 from tickframe.sources.bars import day_bucket
 from tickframe.sources.published import partition_key
 from tickframe.streaming.ingest import PARTITIONS, read_clean_table, replace_days, table_exists
@@ -52,7 +53,7 @@ def changed_rows(clean: DataFrame, touched: DataFrame, reach: int, derive: Calla
     last = F.max(F.when(F.col("_touched"), F.col("_end"))).over(whole)
     days = days.withColumns({"_first": first, "_last": last}).where(F.col("_start") < F.col("_last") + reach)
     days = cut(days.where(F.col("_end") > F.col("_first") - reach).select(*PARTITIONS, (F.col("_start") >= F.col("_first")).alias("changed")))
-    rows = derive(position_bars(clean.join(days, PARTITIONS).drop(PARTITIONS[0]))).where("changed").drop("changed")
+    rows = derive(position_bars(clean.join(days, PARTITIONS).drop(PARTITIONS[0]), sized=True)).where("changed").drop("changed")
     return cut(rows.withColumns({PARTITIONS[0]: partition_key(F.col("series_id")), "_day": day_bucket()}))
 
 
@@ -60,7 +61,7 @@ def refresh_features(spark: SparkSession, clean_path: str, feature_path: str, to
     """Bring the feature table up to date with the touched bars."""
 
     def derive(bars: DataFrame) -> DataFrame:
-        return compute_indicators(bars, FEATURE_GROUPS).select(*KEY, *VALUE_COLUMNS, "changed")
+        return compute_indicators(bars, FEATURE_GROUPS, keep=[*KEY, *VALUE_COLUMNS, "changed"])
 
     replace_days(changed_rows(read_clean_table(spark, clean_path), touched, FEATURE_REACH, derive), feature_path)
 
