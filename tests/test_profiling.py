@@ -30,6 +30,16 @@ def test_describe_equals_pandas(spark, accuracy):
         np.testing.assert_allclose(got[name].astype(float), expected, rtol=1e-12, atol=1e-12, err_msg=name)
 
 
+def test_short_groups_are_described_whole(spark, capsys):
+    # Made-up values, one of them missing.
+    rows = spark.createDataFrame([("a", 1.0), ("a", None), ("a", 2.0), ("b", None)], "g string, x double")
+    found = exact_describe(rows, ["g"], ["x"])
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert {r.g: tuple(r)[2:] for r in found.collect()} == {"a": (2, 1.5, 0.5**0.5, 1.0, 1.25, 1.5, 1.75, 2.0), "b": (0, *[None] * 7)}
+
+
 @pytest.mark.parametrize("n", [1, 30, 1000])
 def test_latest_days_equal_a_sort(spark, n):
     start = dt.datetime(2024, 1, 1)
