@@ -10,7 +10,7 @@ import pytest
 
 from tickframe.operators import correlations as correlating
 from tickframe.operators.drift import column_drift
-from tickframe.operators.profiling import exact_describe
+from tickframe.operators.profiling import describe, exact_describe
 from tickframe.plans.features import latest_days
 
 
@@ -40,6 +40,17 @@ def test_short_groups_are_described_whole(spark, capsys):
     assert {r.g: tuple(r)[2:] for r in found.collect()} == {"a": (2, 1.5, 0.5**0.5, 1.0, 1.25, 1.5, 1.75, 2.0), "b": (0, *[None] * 7)}
 
 
+def test_approximate_quartiles_are_values_and_short_groups_need_no_sketch(spark, capsys):
+    # Made-up values; the low accuracy makes a group of 5,000 rows count as long.
+    rows = spark.range(5004).selectExpr("if(id < 5000, 'long', 'short') g", "double(if(id < 5000, id, id - 5000)) x")
+    found = {r.g: (r.n, r.q25, r.q50, r.q75) for r in describe(rows, ["g"], ["x"], 100).collect()}
+    assert found["short"] == (4, 0.0, 1.0, 2.0)
+    assert found["long"][0] == 5000 and all(abs(q - 5000 * p) <= 51 for q, p in zip(found["long"][1:], (0.25, 0.5, 0.75)))
+    capsys.readouterr()
+    describe(rows, ["g"], ["x"], 10_000).explain()
+    assert "percentile" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("n", [1, 30, 1000])
 def test_latest_days_equal_a_sort(spark, n):
     start = dt.datetime(2024, 1, 1)
