@@ -39,6 +39,17 @@ def test_repeats_of_a_host_go_and_unique_runs_stay(spark):
     assert found[3] == f"{MENU} alone on its host back to top"
 
 
+def test_marked_articles_are_sorted_too(spark, monkeypatch):
+    # Made-up pages: two articles share a passage of ten words, and so does a page without markup.
+    shared = "one two three four five six seven eight nine ten"
+    bodies = [f"<article>rain {shared}</article>", f"<article>{shared} snow</article>", f"<p>wind {shared}</p>", "<article></article>"]
+    pages = spark.createDataFrame([(i, f"http://a/{i}", b) for i, b in enumerate(bodies)], "page_id long, url string, html string")
+    want = [(0, f"rain {shared}", 10), (1, f"{shared} snow", 10), (2, f"wind {shared}", 0), (3, "", 0)]
+    for chars in (m.HOST_CHARS, 10):
+        monkeypatch.setattr(m, "HOST_CHARS", chars)
+        assert sorted((r.page_id, r.text, r.n_repeated) for r in m.extract_main_text(pages).collect()) == want
+
+
 def test_long_and_empty_input(spark):
     assert len(texts(spark, [("http://a/1", "<p>" + "word " * 200_000), ("http://a/2", "<" * 50_000)])[0]) == 999_999
     assert m.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

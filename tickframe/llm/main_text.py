@@ -1,18 +1,19 @@
 """Main text of web pages, with a suffix array of each host's pages.
 
-A page's markup says where its article is, and often what is a menu, a footer
-or an advert. Text that the markup leaves open is judged by the host: the token
-streams of its pages are sorted by suffix, and what repeats over a long stretch
-on another page of the host is boilerplate. The unique runs stay.
+The token streams of a host's pages are sorted by suffix, and what repeats over a long
+stretch on another page of the host counts as boilerplate. The unique runs stay. A page's
+markup then corrects this where it knows better: it often says what is a menu, a
+footer or an advert, and where the article is, whose passages may repeat.
 
-A task sorts the suffixes of one host. Those of a host with more text than
-``HOST_CHARS`` are compared by Spark instead: suffixes that begin with the same
+A task sorts the suffixes of one host. Those of a host with more characters of HTML
+than ``HOST_CHARS`` are compared by Spark instead: suffixes that begin with the same
 tokens meet in one aggregation over the whole host, with the same result.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
@@ -29,7 +30,7 @@ from tickframe.llm.common import annotate, read_table, store
 #: A stretch of this many tokens on two pages of a host is boilerplate; blocks
 #: of fewer tokens count as a whole.
 REPEATED_TOKENS = 8
-HOST_CHARS = 50_000_000
+HOST_CHARS = 150_000_000
 
 # As in HTML5, a quote counts only after an equals sign, and what is left open at
 # the end of the page belongs to its tag. So no part of a page is scanned twice.
@@ -116,74 +117,105 @@ def split_page(html: str) -> tuple[str | None, list[str], list[str]]:
     return (" ".join(blocks["article"]) if seen else None), blocks["open"], blocks["apart"]
 
 
-def unique_runs(pages: pd.DataFrame, least: int) -> list[str]:
-    """Each page's open text without the stretches that another page of its
-    host repeats. ``pages`` has host, page, and the blocks ``open``, ``apart``."""
-    tokens, page, stop, judged = [], [], [], []
+def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rank of each key among the distinct ones, and the order of the keys."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    number = np.zeros(len(keys), np.int64)
+    np.cumsum(keys[1:] != keys[:-1], out=number[1:])
+    keys[order] = number
+    return keys, order
+
+
+def unique_runs(pages: pd.DataFrame, least: int) -> tuple[list[str], list[int]]:
+    """Each page's text without the stretches that another page of its host
+    repeats, and the number of words in such stretches. ``pages`` has host, page, the
+    blocks of text ``own`` and ``rest``, and ``sure`` where the markup says that ``own``
+    is the article: there, stretches that repeat are counted, but stay.
+
+    Text repeats an article only if it is in an article, too: what a page without
+    markup has in common with an article is not boilerplate."""
+    words: dict[str, int] = {}  # every word once, by number
+    tokens, sizes, rows, judged = array("i"), [], [], []
     for at, row in enumerate(pages.itertuples()):
-        for blocks, is_open in ((row.open, True), (row.apart, False)):
+        for blocks, is_own in ((row.own, True), (row.rest, False)):
             for block in blocks:
-                words = block.split()
-                tokens += words
-                page += [at] * len(words)
-                judged += [is_open] * len(words)
-                stop += [len(tokens)] * len(words)
+                before = len(tokens)
+                tokens.extend([words.setdefault(w, len(words)) for w in block.split()])
+                sizes.append(len(tokens) - before)
+                rows.append(at)
+                judged.append(is_own)
     if not tokens:
-        return [""] * len(pages)
-    page, stop, judged = np.array(page), np.array(stop), np.array(judged)
-    hosts = pd.factorize(pages["host"])[0][page]
-    ids = pd.factorize(pages["page"])[0][page]
-    rank = np.unique(hosts * (1 << 40) + pd.factorize(np.array(tokens, object))[0], return_inverse=True)[1]
-    depth, place = 1, np.arange(len(rank))
+        return [""] * len(pages), [0] * len(pages)
+    tokens, spelled = np.frombuffer(tokens, np.int32), np.array(list(words), object)
+    del words
+    page, stop = (np.repeat(np.array(v, np.int32), sizes) for v in (rows, np.cumsum(sizes)))
+    judged = np.repeat(judged, sizes)
+    article = judged & pages["sure"].to_numpy(bool)[page]
+    ids = pd.factorize(pages["page"])[0].astype(np.int32)[page]
+    rank = pd.factorize(pages["host"])[0][page] * len(spelled) + tokens
+    depth, place = 1, np.arange(len(rank), dtype=np.int32)
     while depth < least:  # order of the suffixes by twice as many tokens
         step = min(depth, least - depth)
-        ahead = np.where(place + step < stop, np.append(rank[step:], [0] * step)[: len(rank)] + 1, 0)
-        rank = np.unique(rank * (len(rank) + 2) + ahead, return_inverse=True)[1]
+        ahead = np.append(rank[step:], np.zeros(min(step, len(rank)), np.int64))
+        ahead += 1
+        ahead[place + step >= stop] = 0
+        rank *= len(rank) + 2
+        rank += ahead
+        del ahead
+        rank = _ranks(rank)[0]
         depth += step
-    suffixes = np.lexsort((ids, rank))
+    rank, suffixes = (v.astype(np.int32) for v in _ranks(rank))
     edge = np.append(0, np.flatnonzero(np.diff(rank[suffixes])) + 1)
-    several = np.maximum.reduceat(ids[suffixes], edge) != np.minimum.reduceat(ids[suffixes], edge)
+    low, high = ids[suffixes], ids[suffixes]
+    several = np.maximum.reduceat(high, edge) > np.minimum.reduceat(low, edge)
+    low, high = np.where(article[suffixes], len(pages), low), np.where(article[suffixes], -1, high)
+    among_others = np.maximum.reduceat(high, edge) > np.minimum.reduceat(low, edge)
     begin = np.append(True, stop[1:] != stop[:-1])
-    starts = several[rank] & ((place + least <= stop) | begin)  # a shorter block counts as a whole
-    change = np.zeros(len(rank) + 1, np.int64)
+    starts = np.where(article, several[rank], among_others[rank]) & ((place + least <= stop) | begin)  # a shorter block counts as a whole
+    change = np.zeros(len(rank) + 1, np.int32)
     np.add.at(change, place[starts], 1)
     np.add.at(change, np.minimum(place + least, stop)[starts], -1)
-    kept = np.flatnonzero((np.cumsum(change)[:-1] == 0) & judged)
-    text: list[list[str]] = [[] for _ in range(len(pages))]
-    for at in kept.tolist():
-        text[page[at]].append(tokens[at])
-    return [" ".join(words) for words in text]
+    repeated = np.cumsum(change)[:-1] > 0
+    kept = np.flatnonzero(judged & (~repeated | article))
+    ends = np.searchsorted(page[kept], np.arange(1, len(pages)))
+    texts = [" ".join(spelled[tokens[own]].tolist()) for own in np.split(kept, ends)]
+    return texts, np.bincount(page[judged & repeated], minlength=len(pages)).tolist()
 
 
 def _large_hosts(pages: DataFrame, least: int) -> DataFrame:
-    """As ``unique_runs``, for hosts of any size: ``row`` and ``text`` of the rows
-    that ask for it. ``pages`` is a stored table."""
-    blocks = F.flatten(F.array(*[F.transform(c, lambda b: F.split(b, " ")) for c in ("open", "apart")]))
-    blocks = pages.select("host", "page", "row", F.posexplode(blocks).alias("block", "tokens"))
+    """As ``unique_runs``, for hosts of any size: ``row``, ``text`` and ``n_repeated``.
+    ``pages`` is a stored table."""
+    blocks = F.flatten(F.array(*[F.transform(c, lambda b: F.split(b, " ")) for c in ("own", "rest")]))
+    blocks = pages.select("host", "page", "row", F.size("own").alias("n_own"), "sure", F.posexplode(blocks).alias("block", "tokens"))
+    blocks = blocks.withColumn("article", F.col("sure") & (F.col("block") < F.col("n_own")))
     begins = lambda t, i: F.slice(t, i + 1, least)
     # The number of tokens tells a suffix that ends with its block from one that goes on.
     suffix = F.transform("tokens", lambda _, i: F.struct(i.alias("at"), F.xxhash64(begins(F.col("tokens"), i)).alias("a"), F.hash(begins(F.col("tokens"), i)).alias("b")))
-    suffixes = store(blocks.select("host", "page", "row", "block", F.size("tokens").alias("size"), F.inline(suffix)))
+    suffixes = store(blocks.select("host", "page", "row", "block", "article", F.size("tokens").alias("size"), F.inline(suffix)))
     key = ["host", "a", "b"]
-    several = suffixes.groupBy(*key).agg(F.min("page").alias("low"), F.max("page").alias("high")).where("low != high")
-    starts = suffixes.where((F.col("at") + least <= F.col("size")) | (F.col("at") == 0)).join(several, key, "left_semi")
+    other = F.when(~F.col("article"), F.col("page"))
+    several = suffixes.groupBy(*key).agg((F.min("page") != F.max("page")).alias("several"), (F.min(other) != F.max(other)).alias("among_others"))
+    starts = suffixes.where((F.col("at") + least <= F.col("size")) | (F.col("at") == 0)).join(several.where("several"), key)
+    starts = starts.where("article OR among_others")
     starts = starts.groupBy("row").agg(F.collect_list(F.struct("block", "at")).alias("starts"))
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = []
-            for blocks, starts in zip(batch["open"], batch["starts"], strict=True):
+            texts, repeated = [], []
+            for blocks, sure, starts in zip(batch["own"], batch["sure"], batch["starts"], strict=True):
                 words = [b.split(" ") for b in blocks]
                 change = [np.zeros(len(w) + 1, int) for w in words]
                 for start in starts if starts is not None else ():
                     if start["block"] < len(words):
                         change[start["block"]][start["at"]] += 1
                         change[start["block"]][min(start["at"] + least, len(words[start["block"]]))] -= 1
-                left = [w for own, c in zip(words, change, strict=True) for w, n in zip(own, np.cumsum(c), strict=False) if n == 0]
+                left = [w for own, c in zip(words, change, strict=True) for w, n in zip(own, np.cumsum(c), strict=False) if sure or n == 0]
                 texts.append(" ".join(left))
-            yield pd.DataFrame({"row": batch["row"], "text": texts})
+                repeated.append(sum(int((np.cumsum(c)[:-1] > 0).sum()) for c in change))
+            yield pd.DataFrame({"row": batch["row"], "text": texts, "n_repeated": repeated})
 
-    return pages.where("asks").select("row", "open").join(starts, "row", "left").mapInPandas(keep, "row long, text string")
+    return pages.select("row", "own", "sure").join(starts, "row", "left").mapInPandas(keep, "row long, text string, n_repeated long")
 
 
 def _splitter():
@@ -197,37 +229,45 @@ def _splitter():
 def extract_main_text(
     pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", least: int = REPEATED_TOKENS
 ) -> DataFrame:
-    """``page_id``, ``url`` and main ``text`` of every row of ``pages``.
+    """``page_id``, ``url``, main ``text`` and ``n_repeated`` of every row of ``pages``.
+
+    All text of a host's pages is sorted together. The text of a page is put together
+    from its unique runs; the markup then puts back those runs of an article that
+    other pages repeat. ``n_repeated`` counts the words that repeat.
 
     White space inside a block becomes one space, and blocks are joined by one.
     A null or empty page has an empty text. Rows that repeat a page id are one
     page when repeats are counted, and each gets its text. Pages without a
     valid URL count as one host.
     """
-    own = pages.select(
-        F.col(f"`{id_col}`").alias("page"), F.col(f"`{url_col}`").alias("url"), F.col(f"`{html_col}`").alias("html")
-    )
-    parts = annotate(own, "html", _PARTS, _splitter, keep=["page", "url"]).select("row.*", "result.*")
-    parts = store(parts.withColumn("row", F.monotonically_increasing_id()))
-    marked = parts.where("article is not null").select("page", "url", F.col("article").alias("text"))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    hosts = parts.select("page", "url", "row", host.alias("host"), F.col("article").isNull().alias("asks"), "open", "apart")
-    chars = F.length(F.array_join("open", " ")) + F.length(F.array_join("apart", " "))
-    crowd = hosts.groupBy("host").agg((F.sum(chars) > HOST_CHARS).alias("large"), F.max("asks").alias("any"))
-    asked = hosts.join(crowd.where("any"), "host")  # hosts whose pages all mark their article need no sorting
-    schema = T.StructType([parts.schema["page"], parts.schema["url"], T.StructField("text", T.StringType())])
+    raw = pages.select(F.col(f"`{id_col}`").alias("page"), F.col(f"`{url_col}`").alias("url"), F.col(f"`{html_col}`").alias("html"))
+    raw = raw.withColumn("host", host)
+    large = store(raw.groupBy("host").agg(F.sum(F.length("html")).alias("chars")).where(F.col("chars") > HOST_CHARS).select("host"))
+    some = not large.isEmpty()
+    schema = T.StructType([raw.schema["page"], raw.schema["url"], T.StructField("text", T.StringType()), T.StructField("n_repeated", T.LongType())])
+
+    def split(pages: DataFrame) -> DataFrame:
+        parts = annotate(pages, "html", _PARTS, _splitter, keep=["page", "url", "host"]).select("row.*", "result.*")
+        sure = F.col("article").isNotNull()
+        own = F.when(sure, F.filter(F.array("article"), lambda text: text != "")).otherwise(F.col("open"))
+        rest = F.when(sure, F.concat("open", "apart")).otherwise(F.col("apart"))
+        return parts.select("page", "url", "host", sure.alias("sure"), own.alias("own"), rest.alias("rest"))
 
     def judge(group: pd.DataFrame) -> pd.DataFrame:
-        return group.assign(text=unique_runs(group, least))[group["asks"]][schema.names]
+        texts, repeated = unique_runs(group, least)
+        return group.assign(text=texts, n_repeated=repeated)[schema.names]
 
-    found = marked.union(asked.where("not large").groupBy("host").applyInPandas(judge, schema))
-    if crowd.where("any and large").limit(1).count():
-        large = store(asked.where("large"))
-        found = found.union(large.join(_large_hosts(large, least), "row").select(*schema.names))
+    small = raw.join(F.broadcast(large), "host", "left_anti") if some else raw
+    found = split(small).groupBy("host").applyInPandas(judge, schema)
+    if some:
+        crowded = store(split(raw.join(F.broadcast(large), "host")).withColumn("row", F.monotonically_increasing_id()))
+        found = found.union(crowded.select("page", "url", "row").join(_large_hosts(crowded, least), "row").select(*schema.names))
     return found.withColumnRenamed("page", "page_id")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The main text of every page, and its length in characters."""
+    """The main text of every page, its length in characters, and how many words
+    of it other pages of the host repeat."""
     found = extract_main_text(read_table(spark, tables_dir, "pages"))
-    return found.withColumn("n_chars", F.length("text").cast("long"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated")
